@@ -6,11 +6,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Text patterns the parsers accept, after trimming spaces.
-SIGNED_INT_TEXT = r"^[+-]?[0-9]+$"      # booking passengers: optional sign
-MINUS_INT_TEXT = r"^-?[0-9]+$"          # flight fields: optional minus sign
-DECIMAL_TEXT = r"^[0-9]+(\.[0-9]+)?$"   # ticket price: digits, optional fraction
-COMPACT_TS_TEXT = r"^[0-9]{8}-[0-9]{6}$"  # yyyyMMdd-HHmmss
-COMPACT_DATE_TEXT = r"^[0-9]{8}$"         # yyyyMMdd
+SIGNED_INT_TEXT = r"^[+-]?[0-9]+\z"      # booking passengers: optional sign
+MINUS_INT_TEXT = r"^-?[0-9]+\z"          # flight fields: optional minus sign
+DECIMAL_TEXT = r"^[0-9]+(\.[0-9]+)?\z"   # ticket price: digits, optional fraction
+COMPACT_TS_TEXT = r"^[0-9]{8}-[0-9]{6}\z"  # yyyyMMdd-HHmmss
+COMPACT_DATE_TEXT = r"^[0-9]{8}\z"         # yyyyMMdd
 
 
 def comma_fields(value: Column) -> Column:
