@@ -19,8 +19,9 @@ from contrail.operators.delay_model import DelayModel
 from contrail.operators.evaluation import metric_columns, metrics_report_line
 from contrail.operators.keys import null_safe_join
 from contrail.operators.scaling import fit_scaler, group_stats, standardize_by_group
-from contrail.operators.splits import split_name
+from contrail.operators.splits import split_name, split_thresholds
 from contrail.operators.svm import predict, train_linear_svm, train_linear_svm_by_group
+from contrail.plans.flights import ELIGIBLE_CTE
 from contrail.schemas import FEATURES
 from contrail.session import fresh_folder
 from contrail.sources import tables
@@ -283,3 +284,193 @@ def batch_delay_scoring_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Prediction lines of every eligible flight from the saved model."""
     model = DelayModel.load(spark, trained_model_path(spark, data_dir))
     return score_flights(model, tables.flight_rows(spark, data_dir))
+
+
+
+# -- reference statements (DuckDB SQL over the same tables) -------------------
+# The training recipe written as a recursive query: one row of weights per
+# step (per group), each step averaging the hinge subgradient over the
+# training rows of its group.
+
+_N = len(FEATURES)
+_WS = [f"w{i}" for i in range(_N)]
+_XS = [f"x{i}" for i in range(_N)]
+_MARGIN = " + ".join(f"{w} * {x}" for w, x in zip(_WS, _XS))
+
+
+def _z(name: str, stats: str = "") -> str:
+    return (f"CASE WHEN {stats}s_{name} IS NULL OR {stats}s_{name} = 0 THEN 0.0 "
+            f"ELSE ({name} - {stats}m_{name}) / {stats}s_{name} END")
+
+
+def _stats_select(where: str = "", group: str = "") -> str:
+    cols = ", ".join(f"avg({n}) AS m_{n}, stddev_samp({n}) AS s_{n}" for n in FEATURES)
+    return f"SELECT {group + ', ' if group else ''}{cols} FROM rows {where} " \
+           f"{'GROUP BY ' + group if group else ''}"
+
+
+def _svm_cte(train: str, group: str = "", settings: TrainingSettings = TrainingSettings()) -> str:
+    """CTE ``w`` with the weights after every step (``t``) of training on ``train``."""
+    t1 = "(w.t + 1)"
+    rate = f"({settings.step} / sqrt({t1}))"
+    updates = ", ".join(
+        f"w.{w} * (1 - {rate} * {settings.reg}) + {rate} * "
+        f"avg(CASE WHEN tr.y * ({' + '.join(f'w.{a} * tr.{b}' for a, b in zip(_WS, _XS))}) < 1 "
+        f"THEN tr.y * tr.{x} ELSE 0 END)" for w, x in zip(_WS, _XS))
+    zeros = ", ".join(f"CAST(0 AS DOUBLE) AS {w}" for w in _WS)
+    if group:
+        start = f"SELECT DISTINCT {group}, 0 AS t, {zeros} FROM {train}"
+        step = (f"SELECT w.{group}, {t1}, {updates} FROM w JOIN {train} tr "
+                f"ON w.{group} IS NOT DISTINCT FROM tr.{group} "
+                f"WHERE w.t < {settings.iterations} "
+                f"GROUP BY w.{group}, w.t, {', '.join('w.' + w for w in _WS)}")
+    else:
+        start = f"SELECT 0 AS t, {zeros}"
+        step = (f"SELECT {t1}, {updates} FROM w, {train} tr WHERE w.t < {settings.iterations} "
+                f"GROUP BY w.t, {', '.join('w.' + w for w in _WS)}")
+    return f"w AS ({start} UNION ALL {step})"
+
+
+def _train_rows(source: str, where: str = "", group: str = "") -> str:
+    xs = ", ".join(f"z_{n} AS {x}" for n, x in zip(FEATURES, _XS))
+    return (f"SELECT {group + ', ' if group else ''}{xs}, "
+            f"CASE WHEN label = 1.0 THEN 1.0 ELSE -1.0 END AS y FROM {source} {where}")
+
+
+_PREDICTION = (f"CAST(CASE WHEN {' + '.join(f'fw.{w} * z_{n}' for w, n in zip(_WS, FEATURES))} > 1e-12 "
+               "THEN 1.0 ELSE 0.0 END AS DOUBLE)")
+
+_RESULT = """count(*) FILTER (WHERE split = 'train') AS train_rows,
+       count(*) FILTER (WHERE split = 'test') AS test_rows,
+       count(*) FILTER (WHERE split = 'test' AND prediction = 1 AND label = 1) AS tp,
+       count(*) FILTER (WHERE split = 'test' AND prediction = 0 AND label = 0) AS tn,
+       count(*) FILTER (WHERE split = 'test' AND prediction = 1 AND label = 0) AS fp,
+       count(*) FILTER (WHERE split = 'test' AND prediction = 0 AND label = 1) AS fn"""
+
+_METRICS = """
+  CASE WHEN tp + fp > 0 THEN tp / (tp + fp) END AS precision,
+  CASE WHEN tp + fn > 0 THEN tp / (tp + fn) END AS recall,
+  CASE WHEN tp > 0 THEN 2 * (tp / (tp + fp)) * (tp / (tp + fn))
+                        / (tp / (tp + fp) + tp / (tp + fn)) END AS f1,
+  CASE WHEN test_rows > 0 THEN (tp + tn) / test_rows END AS accuracy"""
+
+_HOLDOUT = "WITH RECURSIVE " + ELIGIBLE_CTE + """,
+rows AS (SELECT * FROM eligible WHERE origin = 'ORD' AND year IN (2007, 2008)),
+st AS (""" + _stats_select("WHERE year = 2007") + """),
+sets AS (
+  SELECT line_id, CASE WHEN year = 2007 THEN 'train' ELSE 'test' END AS split, """ + \
+    ", ".join(f"{_z(n, 'st.')} AS z_{n}" for n in FEATURES) + """, label
+  FROM rows, st
+),
+tr AS (""" + _train_rows("sets", "WHERE split = 'train'") + """),
+""" + _svm_cte("tr") + """,
+fw AS (SELECT * FROM w WHERE t = 100),
+scored AS (SELECT sets.*, """ + _PREDICTION + """ AS prediction FROM sets, fw)
+"""
+
+YEAR_HOLDOUT_SETS_SQL = _HOLDOUT + "SELECT line_id, split, " + \
+    ", ".join(f"z_{n}" for n in FEATURES) + ", label FROM sets"
+
+SVM_TRAIN_SQL = _HOLDOUT + "\nUNION ALL\n".join(
+    f"SELECT '{n}' AS feature, {w} AS weight FROM fw" for n, w in zip(FEATURES, _WS))
+
+SVM_PREDICT_SQL = _HOLDOUT + "SELECT line_id, prediction, label FROM scored WHERE split = 'test'"
+
+DELAY_MODEL_YEAR_HOLDOUT_SQL = _HOLDOUT + f"""
+SELECT train_rows, test_rows, tp, tn, fp, fn, {_METRICS}
+FROM (SELECT {_RESULT} FROM scored)"""
+
+
+def _split_case(seed: int = 11, weights=(0.6, 0.4)) -> str:
+    threshold = split_thresholds(weights)[0]
+    return (f"CASE WHEN substr(md5('{seed}:' || CAST(line_id AS VARCHAR)), 1, 8) < "
+            f"'{threshold}' THEN 'train' ELSE 'test' END")
+
+
+TRAIN_TEST_SPLIT_SQL = "WITH " + ELIGIBLE_CTE + f"""
+SELECT line_id, {_split_case()} AS split FROM eligible"""
+
+
+def _random_split(drop_sentinel: bool = False, scale_on_all_rows: bool = False) -> str:
+    keep = "WHERE dep_delay <> -1" if drop_sentinel else ""
+    stats_where = "" if scale_on_all_rows else "WHERE split = 'train'"
+    return "WITH RECURSIVE " + ELIGIBLE_CTE + f""",
+rows AS (SELECT *, {_split_case()} AS split FROM eligible {keep}),
+st AS ({_stats_select(stats_where)}),
+sets AS (
+  SELECT rows.*, """ + ", ".join(f"{_z(n, 'st.')} AS z_{n}" for n in FEATURES) + """
+  FROM rows, st
+),
+tr AS (""" + _train_rows("sets", "WHERE split = 'train'") + """),
+""" + _svm_cte("tr") + """,
+fw AS (SELECT * FROM w WHERE t = 100),
+scored AS (SELECT sets.*, """ + _PREDICTION + """ AS prediction FROM sets, fw)
+"""
+
+
+DELAY_MODEL_RANDOM_SPLIT_SQL = _random_split() + f"""
+SELECT train_rows, test_rows, tp, tn, fp, fn, {_METRICS}
+FROM (SELECT {_RESULT} FROM scored)"""
+
+DELAY_MODEL_REFERENCE_MODE_SQL = _random_split(True, True) + f"""
+SELECT train_rows, test_rows, tp, tn, fp, fn, {_METRICS}
+FROM (SELECT {_RESULT} FROM scored)"""
+
+SAVED_MODEL_EVALUATION_SQL = _random_split() + f"""
+SELECT test_rows, tp, tn, fp, fn, {_METRICS}
+FROM (SELECT count(*) AS test_rows,
+             count(*) FILTER (WHERE prediction = 1 AND label = 1) AS tp,
+             count(*) FILTER (WHERE prediction = 0 AND label = 0) AS tn,
+             count(*) FILTER (WHERE prediction = 1 AND label = 0) AS fp,
+             count(*) FILTER (WHERE prediction = 0 AND label = 1) AS fn
+      FROM scored WHERE year = 2008)"""
+
+_DESCRIPTION = ("'Flight Number ' || flight_num || ', from ' || origin || "
+                "', destination = ' || dest")
+_LINE = (f"{_DESCRIPTION} || ':prediction for delay= ' || CAST(prediction AS VARCHAR) "
+         "|| ', actual delay=' || CAST(label AS VARCHAR)")
+
+BATCH_DELAY_SCORING_SQL = _random_split() + f"""
+SELECT line_id, {_DESCRIPTION} AS description, prediction, label, {_LINE} AS line
+FROM scored"""
+
+_VISIBLE = ("NOT (starts_with(src_file, '_') OR starts_with(src_file, '.') "
+            "OR ends_with(src_file, '._COPYING_'))")
+
+STREAM_DELAY_SCORING_SQL = _random_split() + f"""
+SELECT src_file, line_id, {_DESCRIPTION} AS description, prediction, label, {_LINE} AS line
+FROM scored WHERE {_VISIBLE}"""
+
+STREAM_PREDICTION_TALLY_SQL = _random_split() + f"""
+SELECT count(*) AS scored, count(*) FILTER (WHERE prediction = label) AS "right",
+       count(*) FILTER (WHERE prediction <> label) AS wrong
+FROM scored WHERE {_VISIBLE}"""
+
+STREAM_DELAY_SCORING_REFERENCE_MODE_SQL = _random_split() + """,
+vis AS (SELECT * FROM eligible WHERE """ + _VISIBLE + """),
+fst AS (SELECT src_file, """ + ", ".join(
+    f"avg({n}) AS m_{n}, stddev_samp({n}) AS s_{n}" for n in FEATURES) + """
+        FROM vis GROUP BY src_file),
+per_file AS (SELECT vis.src_file, line_id, label, """ + ", ".join(
+    f"{_z(n, 'fst.')} AS z_{n}" for n in FEATURES) + """
+             FROM vis JOIN fst ON vis.src_file = fst.src_file)
+SELECT src_file, line_id, """ + _PREDICTION + """ AS prediction, label FROM per_file, fw"""
+
+HOLDOUT_METRICS_BY_ORIGIN_SQL = "WITH RECURSIVE " + ELIGIBLE_CTE + """,
+yr AS (SELECT * FROM eligible WHERE year IN (2007, 2008)),
+ok AS (SELECT origin FROM yr GROUP BY origin
+       HAVING count(*) FILTER (WHERE year = 2007) > 0 AND count(*) FILTER (WHERE year = 2008) > 0),
+rows AS (SELECT yr.* FROM yr JOIN ok ON yr.origin IS NOT DISTINCT FROM ok.origin),
+st AS (""" + _stats_select("WHERE year = 2007", "origin") + """),
+sets AS (
+  SELECT rows.origin, line_id, CASE WHEN year = 2007 THEN 'train' ELSE 'test' END AS split, """ + \
+    ", ".join(f"{_z(n, 'st.')} AS z_{n}" for n in FEATURES) + """, label
+  FROM rows JOIN st ON rows.origin IS NOT DISTINCT FROM st.origin
+),
+tr AS (""" + _train_rows("sets", "WHERE split = 'train'", "origin") + """),
+""" + _svm_cte("tr", "origin") + """,
+fw AS (SELECT * FROM w WHERE t = 100),
+scored AS (SELECT sets.*, """ + _PREDICTION + """ AS prediction
+           FROM sets JOIN fw ON sets.origin IS NOT DISTINCT FROM fw.origin)
+SELECT origin, train_rows, test_rows, tp, tn, fp, fn, """ + _METRICS + """
+FROM (SELECT origin, """ + _RESULT + """ FROM scored GROUP BY origin)"""

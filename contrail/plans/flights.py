@@ -124,7 +124,7 @@ typed AS (
          CAST(dw AS DOUBLE) AS day_of_week, CAST(crs // 100 AS DOUBLE) AS dep_hour,
          CAST(dist AS DOUBLE) AS distance,
          CAST({_holiday_days('dt')} AS DOUBLE) AS holiday_days,
-         delay AS dep_delay, CASE WHEN delay >= 15 THEN 1.0 ELSE 0.0 END AS label
+         delay AS dep_delay, CAST(CASE WHEN delay >= 15 THEN 1.0 ELSE 0.0 END AS DOUBLE) AS label
   FROM dated
   WHERE cancelled = '0' AND dt IS NOT NULL AND y IS NOT NULL AND mo IS NOT NULL
     AND dm IS NOT NULL AND dw IS NOT NULL AND crs IS NOT NULL AND dist IS NOT NULL
