@@ -59,26 +59,33 @@ def eligible_flights(rows: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     Output: ``line_id``, the ``keep`` columns as written, ``year`` (int), the
     six features as doubles in model order, ``dep_delay`` (int) and ``label``
     (1.0 when the departure delay is at least 15 minutes).
+
+    The plain text tests (header, cancelled) come first and reach the Parquet
+    scan as pushed filters. The typed fields and the flight date are then
+    materialised as columns, so the calendar lookup reads a date column
+    instead of re-parsing the date for each of the 22 holidays.
     """
-    ints = {name: int_text(F.col(name)) for name in MODEL_INT_FIELDS}
-    date = calendar_date(ints["year"], ints["month"], ints["day_of_month"])
-    ok = not_header() & F.col("cancelled").eqNullSafe("0") & date.isNotNull()
+    operated = rows.where(not_header() & F.col("cancelled").eqNullSafe("0"))
+    typed = operated.select("line_id", *keep,
+                            *[int_text(F.col(name)).alias(name) for name in MODEL_INT_FIELDS])
+    dated = typed.withColumn("flight_date", calendar_date(F.col("year"), F.col("month"),
+                                                          F.col("day_of_month")))
+    ok = F.col("flight_date").isNotNull()
     for name in MODEL_INT_FIELDS:
-        ok = ok & ints[name].isNotNull()
+        ok = ok & F.col(name).isNotNull()
     features = {
-        "month": ints["month"],
-        "day_of_month": ints["day_of_month"],
-        "day_of_week": ints["day_of_week"],
-        "dep_hour": departure_hour(ints["crs_dep_time"]),
-        "distance": ints["distance"],
-        "holiday_days": holiday_distance(date),
+        "month": F.col("month"),
+        "day_of_month": F.col("day_of_month"),
+        "day_of_week": F.col("day_of_week"),
+        "dep_hour": departure_hour(F.col("crs_dep_time")),
+        "distance": F.col("distance"),
+        "holiday_days": holiday_distance(F.col("flight_date")),
     }
-    return rows.where(ok).select(
-        "line_id", *keep,
-        ints["year"].alias("year"),
+    return dated.where(ok).select(
+        "line_id", *keep, "year",
         *[features[name].cast("double").alias(name) for name in FEATURES],
-        ints["dep_delay"].alias("dep_delay"),
-        (ints["dep_delay"] >= DELAY_THRESHOLD).cast("double").alias("label"))
+        "dep_delay",
+        (F.col("dep_delay") >= DELAY_THRESHOLD).cast("double").alias("label"))
 
 
 def flight_features(rows: DataFrame) -> DataFrame:

@@ -241,12 +241,45 @@ def holdout_metrics_by_origin_report(spark: SparkSession, data_dir: str) -> Data
 # -- scoring with a saved model -----------------------------------------------
 
 
-def trained_model_path(spark: SparkSession, data_dir: str) -> str:
-    """Train and save the random-split model; returns the model folder."""
-    out = fresh_folder(spark, "delay-model")
-    train_random_split_model(spark, tables.flight_rows(spark, data_dir), f"{out}/model",
-                             f"{out}/metrics", show_preview=False)
-    return f"{out}/model"
+# Models already trained in this process, by input table identity and settings.
+# Training is deterministic (hash split, full-batch steps), so jobs that only
+# score with "the saved model" reuse one training run instead of repeating it.
+_TRAINED: dict[tuple, str] = {}
+
+
+def _table_identity(spark: SparkSession, data_dir: str) -> tuple:
+    path = tables.table_path(data_dir, "flight_rows")
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    status = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()) \
+        .getFileStatus(hpath)
+    return (str(hpath.toUri()), status.getLen(), status.getModificationTime())
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+
+
+def trained_model_path(spark: SparkSession, data_dir: str,
+                       split: SplitSettings = SplitSettings(),
+                       settings: TrainingSettings = TrainingSettings()) -> str:
+    """Folder of the random-split model trained on ``data_dir``'s flights.
+
+    Trains and saves it the first time; later calls in the same process with
+    the same input files and settings return the saved model's folder.
+    """
+    key = (_table_identity(spark, data_dir), split, settings,
+           spark.sparkContext.getCheckpointDir())
+    path = _TRAINED.get(key)
+    if path is None or not _exists(spark, path):
+        out = fresh_folder(spark, "delay-model")
+        train_random_split_model(spark, tables.flight_rows(spark, data_dir), f"{out}/model",
+                                 f"{out}/metrics", split, settings, show_preview=False)
+        path = f"{out}/model"
+        _TRAINED[key] = path
+    return path
 
 
 def evaluate_saved_model(model: DelayModel, rows: DataFrame, year: int) -> DataFrame:
