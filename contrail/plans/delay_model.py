@@ -121,14 +121,32 @@ def svm_predict_report(spark: SparkSession, data_dir: str) -> DataFrame:
             .select("line_id", "prediction", "label"))
 
 
+def delay_model_year_holdout(rows: DataFrame, origin: str = "ORD", train_year: int = 2007,
+                             test_year: int = 2008,
+                             settings: TrainingSettings = TrainingSettings()) -> DataFrame:
+    """Train on one origin's flights of one year and evaluate on the next year.
+
+    Returns the metrics row (checkpointed, so reading it twice costs nothing).
+    Nothing is saved.
+    """
+    eligible = fl.eligible_flights(rows, ("origin",))
+    sets, scaler = holdout_sets(eligible, origin, train_year, test_year)
+    sets = sets.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        weights = train_linear_svm(sets.where(F.col("split") == "train"), Z_FEATURES, "label",
+                                   settings.iterations, settings.reg, settings.step)
+        result = evaluation_row(score_scaled(sets, weights)).checkpoint(eager=True)
+    finally:
+        sets.unpersist()
+    return result.select(*RESULT_COLUMNS)
+
+
 def delay_model_year_holdout_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train on ORD 2007, evaluate on ORD 2008, print and return the metrics."""
-    sets, model = holdout_model(spark, data_dir)
-    result = evaluation_row(score_scaled(sets, model.weights)).checkpoint(eager=True)
-    sets.unpersist()
+    result = delay_model_year_holdout(tables.flight_rows(spark, data_dir), "ORD")
     for row in metrics_report_line(result).collect():
         print(row["line"])
-    return result.select(*RESULT_COLUMNS)
+    return result
 
 
 # -- random split -------------------------------------------------------------

@@ -28,7 +28,16 @@ DEFAULT_CONF = {
 
 def build_session(app_name: str = "contrail", master: str | None = None,
                   conf: dict[str, str] | None = None) -> SparkSession:
-    """Create (or reuse) a session with the library's defaults applied."""
+    """Create a session with the library's defaults applied.
+
+    An already active session is returned as it is (only ``conf`` is applied),
+    so jobs started from a notebook or a test keep that session's settings.
+    """
+    active = SparkSession.getActiveSession()
+    if active is not None:
+        for key, value in (conf or {}).items():
+            active.conf.set(key, value)
+        return active
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)

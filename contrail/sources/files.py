@@ -36,15 +36,20 @@ def airport_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def flight_csv(spark: SparkSession, path: str) -> DataFrame:
-    """All 29 fields of on-time files as text, plus the name of the source file.
+    """All 29 fields of on-time files as text, the source file name and a line id.
 
     Header lines are read as data (their ``year`` is ``Year``) and removed by
     the flight operators, which also handle files whose header is not first.
     ``NA`` stays as text here so that parsing rules see what the file holds.
+    Raw files carry no intake id, so ``line_id`` is a 64-bit hash of the file
+    name and the line's fields: stable across reads, equal for identical lines
+    of one file.
     """
-    return (spark.read.schema(FLIGHT_CSV_SCHEMA)
+    rows = (spark.read.schema(FLIGHT_CSV_SCHEMA)
             .option("header", "false")
             .option("quote", '"')
             .option("mode", "PERMISSIVE")
             .csv(path)
             .withColumn("src_file", F.col("_metadata.file_name")))
+    fields = [F.col(c) for c in FLIGHT_CSV_SCHEMA.fieldNames()]
+    return rows.withColumn("line_id", F.xxhash64(F.col("src_file"), *fields))
