@@ -86,14 +86,25 @@ def holdout_sets(eligible: DataFrame, origin: str = "ORD", train_year: int = 200
     return sets, scaler
 
 
+# Year-holdout models already trained in this process, by input identity,
+# origin, years and settings (training is deterministic).
+_HOLDOUT_MODELS: dict[tuple, DelayModel] = {}
+
+
 def holdout_model(spark: SparkSession, data_dir: str, origin: str = "ORD",
+                  train_year: int = 2007, test_year: int = 2008,
                   settings: TrainingSettings = TrainingSettings()):
+    """The scaled holdout sets (lazy) and the model trained on their training rows."""
     eligible = fl.eligible_flights(tables.flight_rows(spark, data_dir), ("origin",))
-    sets, scaler = holdout_sets(eligible, origin)
-    sets = sets.persist(StorageLevel.MEMORY_AND_DISK)
-    weights = train_linear_svm(sets.where(F.col("split") == "train"), Z_FEATURES, "label",
-                               settings.iterations, settings.reg, settings.step)
-    return sets, DelayModel(scaler, tuple(weights))
+    sets, scaler = holdout_sets(eligible, origin, train_year, test_year)
+    key = (_table_identity(spark, data_dir), origin, train_year, test_year, settings, scaler)
+    model = _HOLDOUT_MODELS.get(key)
+    if model is None:
+        weights = train_linear_svm(sets.where(F.col("split") == "train"), Z_FEATURES, "label",
+                                   settings.iterations, settings.reg, settings.step)
+        model = DelayModel(scaler, tuple(weights))
+        _HOLDOUT_MODELS[key] = model
+    return sets, model
 
 
 def score_scaled(sets: DataFrame, weights) -> DataFrame:
@@ -109,9 +120,7 @@ def year_holdout_sets_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def svm_train_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weights of the classifier trained on the ORD 2007 set."""
-    sets, model = holdout_model(spark, data_dir)
-    sets.unpersist()
-    return model.weights_table(spark)
+    return holdout_model(spark, data_dir)[1].weights_table(spark)
 
 
 def svm_predict_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -143,7 +152,9 @@ def delay_model_year_holdout(rows: DataFrame, origin: str = "ORD", train_year: i
 
 def delay_model_year_holdout_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train on ORD 2007, evaluate on ORD 2008, print and return the metrics."""
-    result = delay_model_year_holdout(tables.flight_rows(spark, data_dir), "ORD")
+    sets, model = holdout_model(spark, data_dir)
+    result = evaluation_row(score_scaled(sets, model.weights)).checkpoint(eager=True) \
+        .select(*RESULT_COLUMNS)
     for row in metrics_report_line(result).collect():
         print(row["line"])
     return result
@@ -188,10 +199,16 @@ def train_random_split_model(spark: SparkSession, rows: DataFrame, model_path: s
 
 
 def delay_model_random_split_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Random-split model job; saves the model and the metrics line."""
+    """Random-split model job; saves the model and the metrics line.
+
+    The saved model is remembered for this input, so later scoring jobs in the
+    same process load it instead of training again.
+    """
     out = fresh_folder(spark, "delay-model")
-    return train_random_split_model(spark, tables.flight_rows(spark, data_dir),
-                                    f"{out}/model", f"{out}/metrics")
+    result = train_random_split_model(spark, tables.flight_rows(spark, data_dir),
+                                      f"{out}/model", f"{out}/metrics")
+    _TRAINED[_model_key(spark, data_dir, SplitSettings(), TrainingSettings())] = f"{out}/model"
+    return result
 
 
 def delay_model_reference_mode_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -274,6 +291,12 @@ def _table_identity(spark: SparkSession, data_dir: str) -> tuple:
     return (str(hpath.toUri()), status.getLen(), status.getModificationTime())
 
 
+def _model_key(spark: SparkSession, data_dir: str, split: SplitSettings,
+               settings: TrainingSettings) -> tuple:
+    return (_table_identity(spark, data_dir), split, settings,
+            spark.sparkContext.getCheckpointDir())
+
+
 def _exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
@@ -288,8 +311,7 @@ def trained_model_path(spark: SparkSession, data_dir: str,
     Trains and saves it the first time; later calls in the same process with
     the same input files and settings return the saved model's folder.
     """
-    key = (_table_identity(spark, data_dir), split, settings,
-           spark.sparkContext.getCheckpointDir())
+    key = _model_key(spark, data_dir, split, settings)
     path = _TRAINED.get(key)
     if path is None or not _exists(spark, path):
         out = fresh_folder(spark, "delay-model")
