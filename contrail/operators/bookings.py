@@ -147,6 +147,13 @@ def price_per_segment(bookings: DataFrame) -> DataFrame:
                  F.sum("ticket_price").cast("decimal(22,2)").alias("total_price")))
 
 
+def passengers_per_route(bookings: DataFrame) -> DataFrame:
+    """Bookings and passengers per directed route (well-formed lines)."""
+    return (bookings.groupBy("departure_airport", "destination_airport")
+            .agg(F.count(F.lit(1)).alias("num_bookings"),
+                 F.sum("nb_passengers").cast("bigint").alias("passengers")))
+
+
 def carrier_counts(bookings: DataFrame) -> DataFrame:
     """Well-formed lines per carrier code as written."""
     return bookings.groupBy("carrier_code").agg(F.count(F.lit(1)).alias("num_bookings"))

@@ -181,6 +181,15 @@ def price_per_segment_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return bk.price_per_segment(well_formed_bookings(spark, data_dir))
 
 
+def passengers_per_route_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bookings and the passengers they carry per directed route.
+
+    Route counts count lines; this adds the passengers of those lines, which
+    is what seat planning needs.
+    """
+    return bk.passengers_per_route(well_formed_bookings(spark, data_dir))
+
+
 def bookings_per_carrier_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Well-formed bookings per carrier code."""
     return bk.carrier_counts(well_formed_bookings(spark, data_dir))
@@ -303,3 +312,8 @@ UNION ALL
 SELECT 'segments', count(*) FROM (SELECT DISTINCT f[7], f[8] FROM good)
 UNION ALL
 SELECT 'carriers', count(*) FROM (SELECT DISTINCT f[3] FROM good)"""
+
+PASSENGERS_PER_ROUTE_SQL = "WITH " + _GOOD_BOOKINGS + """
+SELECT f[7] AS departure_airport, f[8] AS destination_airport, count(*) AS num_bookings,
+       CAST(sum(CAST(trim(f[11]) AS BIGINT)) AS BIGINT) AS passengers
+FROM good GROUP BY 1, 2"""

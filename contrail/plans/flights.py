@@ -94,6 +94,14 @@ def route_delay_rates_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return fl.delay_rates(eligible(spark, data_dir, ("origin", "dest")), ["origin", "dest"])
 
 
+def carrier_delay_rates_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delay rate per carrier code as written, over eligible flights.
+
+    Compares airlines on the same eligibility and label as the delay model.
+    """
+    return fl.delay_rates(eligible(spark, data_dir, ("unique_carrier",)), ["unique_carrier"])
+
+
 # -- reference statements (DuckDB SQL over the same tables) -------------------
 
 
@@ -111,7 +119,7 @@ def _holiday_days(date: str) -> str:
 # Eligible flights with features; reused by the delay model statements.
 ELIGIBLE_CTE = f"""
 typed AS (
-  SELECT line_id, src_file, origin, dest, flight_num, cancelled,
+  SELECT line_id, src_file, origin, dest, flight_num, unique_carrier, cancelled,
          {_int('year')} AS y, {_int('month')} AS mo, {_int('day_of_month')} AS dm,
          {_int('day_of_week')} AS dw, {_int('crs_dep_time')} AS crs,
          {_int('distance')} AS dist, {_int('dep_delay')} AS delay
@@ -119,7 +127,7 @@ typed AS (
 ), dated AS (
   SELECT *, TRY_CAST(printf('%04d-%02d-%02d', y, mo, dm) AS DATE) AS dt FROM typed
 ), eligible AS (
-  SELECT line_id, src_file, origin, dest, flight_num, y AS year,
+  SELECT line_id, src_file, origin, dest, flight_num, unique_carrier, y AS year,
          CAST(mo AS DOUBLE) AS month, CAST(dm AS DOUBLE) AS day_of_month,
          CAST(dw AS DOUBLE) AS day_of_week, CAST(crs // 100 AS DOUBLE) AS dep_hour,
          CAST(dist AS DOUBLE) AS distance,
@@ -224,3 +232,4 @@ DELAY_RATE_BY_HOLIDAY_DISTANCE_SQL = _rate_sql(
     "CAST(holiday_days AS INTEGER) AS holiday_days", "1")
 DELAY_RATE_BY_WEEKDAY_SQL = _rate_sql("CAST(day_of_week AS INTEGER) AS day_of_week", "1")
 ROUTE_DELAY_RATES_SQL = _rate_sql("origin, dest", "origin, dest")
+CARRIER_DELAY_RATES_SQL = _rate_sql("unique_carrier", "unique_carrier")
