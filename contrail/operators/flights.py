@@ -157,11 +157,11 @@ def quota_sample(rows: DataFrame, origin: str = "ORD", matches: int = 1001,
     quota. The cutoff is a scalar subquery over the selected matches; when
     fewer than ``matches`` rows match there is no cutoff.
     """
-    is_match = F.coalesce((F.col("origin") == origin) & (F.col("cancelled") == "0"),
-                          F.lit(False))
+    is_match = F.col("origin").eqNullSafe(origin) & F.col("cancelled").eqNullSafe("0")
     first = rows.where(is_match).select("line_id").orderBy("line_id").limit(matches)
     cutoff = first.agg(F.when(F.count(F.lit(1)) == matches, F.max("line_id"))).scalar()
-    rest = (rows.where(~is_match & (cutoff.isNull() | (F.col("line_id") < cutoff)))
+    before_cutoff = F.coalesce(F.col("line_id") < cutoff, F.lit(True))
+    rest = (rows.where(~is_match).where(before_cutoff)
             .select("line_id").orderBy("line_id").limit(others))
     return (first.select("line_id", F.lit("match").alias("class"))
             .unionByName(rest.select("line_id", F.lit("other").alias("class"))))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,8 +35,13 @@ def rank_booking_routes(spark: SparkSession, lines: DataFrame, output: str,
     The ranking is checkpointed once, so writing the text and returning the
     table do not repeat the scan and the aggregation.
     """
-    ranked = bk.rank_routes(bk.route_counts(bk.parse_booking_lines(lines, mode=mode)))
-    ranked = ranked.checkpoint(eager=True)
+    counts = bk.route_counts(bk.parse_booking_lines(lines, mode=mode))
+    # The rank reads the (small) route counts three times; keep them once.
+    counts = counts.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        ranked = bk.rank_routes(counts).checkpoint(eager=True)
+    finally:
+        counts.unpersist()
     write_ranking_text(bk.format_route_tuple(ranked), output, overwrite)
     return ranked
 
