@@ -24,3 +24,8 @@ def holiday_distance(date: Column, holidays: Sequence[str] = HOLIDAYS,
 def departure_hour(hhmm: Column) -> Column:
     """Hour of a local ``hhmm`` integer: 5 gives 0, 930 gives 9, 2400 gives 24."""
     return (hhmm / F.lit(100)).cast("int")
+
+
+def flight_date_key(year: Column, month: Column, day: Column) -> Column:
+    """``yyyyMMdd`` text key of a flight date from its integer parts."""
+    return F.format_string("%04d%02d%02d", year, month, day)

@@ -121,3 +121,10 @@ def test_flight_date_must_be_real(spark):
     df = spark.createDataFrame([(2008, 2, 29), (2007, 2, 29), (2007, 13, 1)], "y int, m int, d int")
     got = [r[0] for r in df.select(calendar_date(df.y, df.m, df.d)).collect()]
     assert got == [dt.date(2008, 2, 29), None, None]
+
+
+def test_flight_date_key(spark):
+    from contrail.functions.calendar import flight_date_key
+    df = spark.createDataFrame([(2007, 1, 5), (2008, 12, 31)], "y int, m int, d int")
+    assert [r[0] for r in df.select(flight_date_key(df.y, df.m, df.d)).collect()] == [
+        "20070105", "20081231"]
