@@ -10,6 +10,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -283,12 +284,10 @@ _TRAINED: dict[tuple, str] = {}
 
 
 def _table_identity(spark: SparkSession, data_dir: str) -> tuple:
-    path = tables.table_path(data_dir, "flight_rows")
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    status = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()) \
-        .getFileStatus(hpath)
-    return (str(hpath.toUri()), status.getLen(), status.getModificationTime())
+    """Paths, sizes and modification times of the flight table's files."""
+    files = (spark.read.format("binaryFile").load(tables.table_path(data_dir, "flight_rows"))
+             .select("path", "length", "modificationTime").collect())
+    return tuple(sorted((r["path"], r["length"], str(r["modificationTime"])) for r in files))
 
 
 def _model_key(spark: SparkSession, data_dir: str, split: SplitSettings,
@@ -298,9 +297,11 @@ def _model_key(spark: SparkSession, data_dir: str, split: SplitSettings,
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+    try:
+        DelayModel.load(spark, path)
+        return True
+    except AnalysisException:
+        return False
 
 
 def trained_model_path(spark: SparkSession, data_dir: str,
