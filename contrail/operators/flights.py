@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from contrail.functions.calendar import departure_hour, holiday_distance
-from contrail.functions.parsing import calendar_date, int_text, na_to_null
+from contrail.functions.parsing import calendar_date, int_text, is_int_text, na_to_null
 from contrail.schemas import DELAY_THRESHOLD, FEATURES
 
 # Text fields typed as integers by ``parse_flight_rows``.
@@ -61,18 +61,24 @@ def eligible_flights(rows: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     (1.0 when the departure delay is at least 15 minutes).
 
     The plain text tests (header, cancelled) come first and reach the Parquet
-    scan as pushed filters. The typed fields and the flight date are then
-    materialised as columns, so the calendar lookup reads a date column
-    instead of re-parsing the date for each of the 22 holidays.
+    scan as pushed filters; each numeric field's pattern is then tested once.
+    The typed fields and the flight date are materialised as columns, so the
+    calendar lookup reads a date column instead of re-parsing the date for
+    each of the 22 holidays.
     """
     operated = rows.where(not_header() & F.col("cancelled").eqNullSafe("0"))
-    typed = operated.select("line_id", *keep,
-                            *[int_text(F.col(name)).alias(name) for name in MODEL_INT_FIELDS])
+    # The pattern test sits in the filter only; after it a plain cast is exact,
+    # so each field's regex runs once per row.
+    readable = F.lit(True)
+    for name in MODEL_INT_FIELDS:
+        readable = readable & is_int_text(F.col(name)) \
+            & F.trim(F.col(name)).try_cast("int").isNotNull()
+    typed = operated.where(readable).select(
+        "line_id", *keep,
+        *[F.trim(F.col(name)).try_cast("int").alias(name) for name in MODEL_INT_FIELDS])
     dated = typed.withColumn("flight_date", calendar_date(F.col("year"), F.col("month"),
                                                           F.col("day_of_month")))
     ok = F.col("flight_date").isNotNull()
-    for name in MODEL_INT_FIELDS:
-        ok = ok & F.col(name).isNotNull()
     features = {
         "month": F.col("month"),
         "day_of_month": F.col("day_of_month"),
