@@ -21,6 +21,13 @@ from contrail.schemas import BOOKING_FIELDS
 
 MODES = ("drop", "strict")
 
+# A well-formed line as one pattern over the whole line: ten comma-free fields,
+# field 11 an optionally signed integer and field 12 a decimal number (both
+# between optional spaces), then the end of the line or more fields. Testing it
+# costs one pass over the line; the line is split once, afterwards.
+WELL_FORMED_LINE = (r"(?s)^(?:[^,]*,){10} *[+-]?[0-9]+ *, *[0-9]+(?:\.[0-9]+)? *"
+                    r"(?:,.*)?\z")
+
 
 def booking_check(fields: Column) -> Column:
     """The first failed check of a split booking line, or NULL when it passes."""
@@ -34,17 +41,18 @@ def _checked(lines: DataFrame) -> DataFrame:
             .withColumn("_reason", booking_check(F.col("_fields"))))
 
 
-def _enforce(checked: DataFrame, mode: str) -> DataFrame:
+def _well_formed(lines: DataFrame, mode: str) -> DataFrame:
     if mode not in MODES:
         raise ValueError(f"mode must be one of {MODES}, got {mode!r}")
+    ok = F.coalesce(F.col("value").rlike(WELL_FORMED_LINE), F.lit(False))
     if mode == "drop":
-        return checked.where(F.col("_reason").isNull())
+        return lines.where(ok)
     # Strict mode: the first bad line a task meets fails the job with its reason.
     failure = F.when(
-        F.col("_reason").isNotNull(),
-        F.raise_error(F.concat(F.lit("bad booking line ("), F.col("_reason"),
-                               F.lit("): "), F.col("value"))))
-    return checked.where(failure.isNull())
+        ~ok, F.raise_error(F.concat(F.lit("bad booking line ("),
+                                    booking_check(comma_fields(F.col("value"))),
+                                    F.lit("): "), F.col("value"))))
+    return lines.where(failure.isNull())
 
 
 def _typed_fields(fields: Column) -> list[Column]:
@@ -71,8 +79,8 @@ def parse_booking_lines(lines: DataFrame, mode: str = "drop",
     ``keep`` names input columns carried through (the line id by default; a
     stream adds its arrival time). Strings are kept as written.
     """
-    checked = _enforce(_checked(lines), mode)
-    return checked.select(*[F.col(c) for c in keep], *_typed_fields(F.col("_fields")))
+    split = _well_formed(lines, mode).select(*keep, comma_fields(F.col("value")).alias("_fields"))
+    return split.select(*[F.col(c) for c in keep], *_typed_fields(F.col("_fields")))
 
 
 def booking_quarantine(lines: DataFrame) -> DataFrame:

@@ -45,12 +45,13 @@ def test_comma_tokens_match_brute_force(spark, lines):
 
 
 BOOKING_PIECE = st.sampled_from(["1", " 2 ", "+3", "-4", "two", "", "1.5", "1.", " 7.25",
-                                 "N/A", "NCE", "ab", "20260504-101010"])
+                                 "N/A", "NCE", "ab", "20260504-101010", "\t5", "5\n", " ",
+                                 "+", ".5", "1 2", "Ü"])
 BOOKING_LINES = st.lists(st.lists(BOOKING_PIECE, min_size=0, max_size=14).map(",".join),
                          min_size=1, max_size=60)
 
 
-@settings(max_examples=8, deadline=None, suppress_health_check=list(HealthCheck))
+@settings(max_examples=30, deadline=None, suppress_health_check=list(HealthCheck))
 @given(BOOKING_LINES)
 def test_booking_checks_match_brute_force(spark, lines):
     df = spark.createDataFrame([(i, v) for i, v in enumerate(lines)],
