@@ -78,9 +78,12 @@ def holdout_sets(eligible: DataFrame, origin: str = "ORD", train_year: int = 200
     """Scaled training and test sets of one origin, and the fitted scaler.
 
     The scaler is fitted on the training year only and applied to both years.
+    The origin's rows of both years are checkpointed once: fitting, training
+    and evaluation then read that narrow table instead of re-parsing the feed.
     """
     rows = eligible.where((F.col("origin") == origin)
-                          & F.col("year").isin(train_year, test_year))
+                          & F.col("year").isin(train_year, test_year)) \
+        .select("line_id", "year", *FEATURES, "label").checkpoint(eager=True)
     scaler = fit_scaler(rows.where(F.col("year") == train_year), FEATURES)
     split = F.when(F.col("year") == train_year, F.lit("train")).otherwise(F.lit("test"))
     sets = rows.select("line_id", split.alias("split"), *scaler.columns("z_"), "label")
@@ -180,10 +183,10 @@ def train_random_split_model(spark: SparkSession, rows: DataFrame, model_path: s
     features = fl.flight_features(rows)
     if drop_sentinel:
         features = fl.drop_sentinel_delay(features, -1)
-    if show_preview:
-        fl.first_feature_rows(features, 5).show(truncate=False)
     data = with_split(features, split).persist(StorageLevel.MEMORY_AND_DISK)
     try:
+        if show_preview:
+            fl.first_feature_rows(data.drop("split"), 5).show(truncate=False)
         train = data.where(F.col("split") == "train")
         scaler = fit_scaler(data if scale_on_all_rows else train, FEATURES)
         scaled_train = train.select(*scaler.columns("z_"), "label")
@@ -239,7 +242,7 @@ def holdout_metrics_by_origin(eligible: DataFrame, train_year: int = 2007,
     map-side rather than gathered in one task.
     """
     rows = eligible.where(F.col("year").isin(train_year, test_year)).select(
-        "origin", "line_id", "year", *FEATURES, "label")
+        "origin", "line_id", "year", *FEATURES, "label").checkpoint(eager=True)
     years = rows.groupBy("origin").agg(
         F.count_if(F.col("year") == train_year).alias("_n_train"),
         F.count_if(F.col("year") == test_year).alias("_n_test"))
