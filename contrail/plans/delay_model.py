@@ -502,8 +502,8 @@ FROM (SELECT count(*) AS test_rows,
              count(*) FILTER (WHERE prediction = 0 AND label = 1) AS fn
       FROM scored WHERE year = 2008)"""
 
-_DESCRIPTION = ("'Flight Number ' || flight_num || ', from ' || origin || "
-                "', destination = ' || dest")
+_DESCRIPTION = ("'Flight Number ' || coalesce(flight_num, '') || ', from ' || "
+                "coalesce(origin, '') || ', destination = ' || coalesce(dest, '')")
 _LINE = (f"{_DESCRIPTION} || ':prediction for delay= ' || CAST(prediction AS VARCHAR) "
          "|| ', actual delay=' || CAST(label AS VARCHAR)")
 
