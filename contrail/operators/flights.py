@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from contrail.functions.calendar import departure_hour, holiday_distance
 from contrail.functions.parsing import calendar_date, int_text, is_int_text, na_to_null
 from contrail.schemas import DELAY_THRESHOLD, FEATURES
+from contrail.session import checkpoint_root
 
 # Text fields typed as integers by ``parse_flight_rows``.
 INT_FIELDS = ("year", "month", "day_of_month", "day_of_week", "crs_dep_time",
@@ -160,11 +161,14 @@ def quota_sample(rows: DataFrame, origin: str = "ORD", matches: int = 1001,
     the first ``others`` other lines that come before the last of them.
 
     Both quotas are top-k selections, so no task ever holds more than the
-    quota. The cutoff is a scalar subquery over the selected matches; when
+    quota. The selected matches (at most ``matches`` rows) are checkpointed, so
+    the cutoff and the result read them without scanning the feed again; when
     fewer than ``matches`` rows match there is no cutoff.
     """
+    checkpoint_root(rows.sparkSession)
     is_match = F.col("origin").eqNullSafe(origin) & F.col("cancelled").eqNullSafe("0")
-    first = rows.where(is_match).select("line_id").orderBy("line_id").limit(matches)
+    first = rows.where(is_match).select("line_id").orderBy("line_id").limit(matches) \
+        .checkpoint(eager=True)
     cutoff = first.agg(F.when(F.count(F.lit(1)) == matches, F.max("line_id"))).scalar()
     before_cutoff = F.coalesce(F.col("line_id") < cutoff, F.lit(True))
     rest = (rows.where(~is_match).where(before_cutoff)
