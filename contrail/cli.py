@@ -3,7 +3,7 @@
     python -m contrail rank-routes INPUT OUTPUT [--sql] [--mode strict|drop] [--overwrite]
     python -m contrail route-stream --host H --port P [--seconds N] [--airports PATH]
     python -m contrail token-stream --host H --port P [--seconds N]
-    python -m contrail train-delay-model INPUT MODEL METRICS [--reference-mode]
+    python -m contrail train-delay-model INPUT MODEL METRICS [--legacy-mode]
     python -m contrail holdout-delay-model INPUT [--origin ORD] [--train-year 2007] [--test-year 2008]
     python -m contrail score-stream WATCHED_DIR MODEL OUTPUT [--seconds 10] [--per-file-scaling]
 
@@ -56,7 +56,7 @@ def _parser() -> argparse.ArgumentParser:
     train.add_argument("input")
     train.add_argument("model")
     train.add_argument("metrics")
-    train.add_argument("--reference-mode", action="store_true",
+    train.add_argument("--legacy-mode", action="store_true",
                        help="drop delays of -1 and fit the scaler on all rows")
 
     holdout = sub.add_parser("holdout-delay-model", help="train on one year, test on the next")
@@ -102,8 +102,8 @@ def main(argv: list[str] | None = None) -> int:
         return 0
     if args.job == "train-delay-model":
         result = train_random_split_model(spark, flight_csv(spark, args.input), args.model,
-                                          args.metrics, drop_sentinel=args.reference_mode,
-                                          scale_on_all_rows=args.reference_mode)
+                                          args.metrics, drop_sentinel=args.legacy_mode,
+                                          scale_on_all_rows=args.legacy_mode)
         result.show(truncate=False)
         return 0
     if args.job == "holdout-delay-model":

@@ -208,7 +208,7 @@ def booking_summary_tables_report(spark: SparkSession, data_dir: str) -> DataFra
                                    fresh_folder(spark, "booking-summaries"))
 
 
-# -- reference statements (DuckDB SQL over the same tables) -------------------
+# -- statements of the results (DuckDB SQL over the same tables) -------------------
 
 # Well-formed booking lines with their fields as a 1-based list ``f``.
 _GOOD_BOOKINGS = r"""

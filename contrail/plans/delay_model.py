@@ -215,7 +215,7 @@ def delay_model_random_split_report(spark: SparkSession, data_dir: str) -> DataF
     return result
 
 
-def delay_model_reference_mode_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def delay_model_legacy_mode_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Random-split job with delays of -1 dropped and the scaler fitted on all rows."""
     out = fresh_folder(spark, "delay-model-compat")
     return train_random_split_model(spark, tables.flight_rows(spark, data_dir),
@@ -364,7 +364,7 @@ def batch_delay_scoring_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 
-# -- reference statements (DuckDB SQL over the same tables) -------------------
+# -- statements of the results (DuckDB SQL over the same tables) -------------------
 # The training recipe written as a recursive query: one row of weights per
 # step (per group), each step averaging the hinge subgradient over the
 # training rows of its group.
@@ -489,7 +489,7 @@ DELAY_MODEL_RANDOM_SPLIT_SQL = _random_split() + f"""
 SELECT train_rows, test_rows, tp, tn, fp, fn, {_METRICS}
 FROM (SELECT {_RESULT} FROM scored)"""
 
-DELAY_MODEL_REFERENCE_MODE_SQL = _random_split(True, True) + f"""
+DELAY_MODEL_LEGACY_MODE_SQL = _random_split(True, True) + f"""
 SELECT train_rows, test_rows, tp, tn, fp, fn, {_METRICS}
 FROM (SELECT {_RESULT} FROM scored)"""
 
@@ -523,7 +523,7 @@ SELECT count(*) AS scored, count(*) FILTER (WHERE prediction = label) AS "right"
        count(*) FILTER (WHERE prediction <> label) AS wrong
 FROM scored WHERE {_VISIBLE}"""
 
-STREAM_DELAY_SCORING_REFERENCE_MODE_SQL = _random_split() + """,
+STREAM_DELAY_SCORING_LEGACY_MODE_SQL = _random_split() + """,
 vis AS (SELECT * FROM eligible WHERE """ + _VISIBLE + """),
 fst AS (SELECT src_file, """ + ", ".join(
     f"avg({n}) AS m_{n}, stddev_samp({n}) AS s_{n}" for n in FEATURES) + """

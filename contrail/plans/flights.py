@@ -102,7 +102,7 @@ def carrier_delay_rates_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return fl.delay_rates(eligible(spark, data_dir, ("unique_carrier",)), ["unique_carrier"])
 
 
-# -- reference statements (DuckDB SQL over the same tables) -------------------
+# -- statements of the results (DuckDB SQL over the same tables) -------------------
 
 
 

@@ -49,7 +49,7 @@ def prediction_log_origin_metrics_report(spark: SparkSession, data_dir: str) ->
     return with_metrics(confusion_counts(scored_lines(spark, data_dir), ["origin"]))
 
 
-# -- reference statements (DuckDB SQL over the same tables) -------------------
+# -- statements of the results (DuckDB SQL over the same tables) -------------------
 
 _GOOD_LINES = r"""
 good AS (
