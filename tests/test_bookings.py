@@ -1,4 +1,8 @@
-"""Booking parsing, quarantine, route counts, ranking, lookups and tokens."""
+"""Booking parsing, quarantine, route counts, ranking, lookups and tokens.
+
+All booking lines, airports, flights and prediction lines here are made up for
+the tests.
+"""
 
 from __future__ import annotations
 

@@ -1,4 +1,8 @@
-"""Command-line jobs over raw files."""
+"""Command-line jobs over raw files.
+
+All booking lines, airports, flights and prediction lines here are made up for
+the tests.
+"""
 
 from __future__ import annotations
 

@@ -1,4 +1,8 @@
-"""Flight parsing, eligibility, calendar, quotas and raw file readers."""
+"""Flight parsing, eligibility, calendar, quotas and raw file readers.
+
+All booking lines, airports, flights and prediction lines here are made up for
+the tests.
+"""
 
 from __future__ import annotations
 

@@ -1,4 +1,8 @@
-"""Scaling, splits, the SVM recipe, saved models and metrics."""
+"""Scaling, splits, the SVM recipe, saved models and metrics.
+
+All booking lines, airports, flights and prediction lines here are made up for
+the tests.
+"""
 
 from __future__ import annotations
 
