@@ -42,8 +42,10 @@ def _parser() -> argparse.ArgumentParser:
     rank.add_argument("--mode", choices=("drop", "strict"), default="drop")
     rank.add_argument("--overwrite", action="store_true")
 
+    stream_help = {"route-stream": "per-batch route counts of booking lines from a socket",
+                   "token-stream": "per-batch comma token counts of lines from a socket"}
     for name in ("route-stream", "token-stream"):
-        stream = sub.add_parser(name, help="per-batch counts of lines read from a socket")
+        stream = sub.add_parser(name, help=stream_help[name])
         stream.add_argument("--host", required=True)
         stream.add_argument("--port", type=int, required=True)
         stream.add_argument("--seconds", type=int, default=60)
