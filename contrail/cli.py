@@ -1,8 +1,8 @@
 """Command-line jobs over raw feed files.
 
     python -m contrail rank-routes INPUT OUTPUT [--sql] [--mode strict|drop] [--overwrite]
-    python -m contrail route-stream --host H --port P [--seconds N] [--airports PATH]
-    python -m contrail token-stream --host H --port P [--seconds N]
+    python -m contrail route-stream (--host H --port P | --watch DIR) [--seconds N] [--airports PATH] [--once]
+    python -m contrail token-stream (--host H --port P | --watch DIR) [--seconds N] [--once]
     python -m contrail train-delay-model INPUT MODEL METRICS [--legacy-mode]
     python -m contrail holdout-delay-model INPUT [--origin ORD] [--train-year 2007] [--test-year 2008]
     python -m contrail score-stream WATCHED_DIR MODEL OUTPUT [--seconds 10] [--per-file-scaling]
@@ -27,7 +27,7 @@ from contrail.session import build_session, fresh_folder
 from contrail.sources.files import airport_lines, booking_text_lines, flight_csv
 from contrail.streaming import bookings as sb
 from contrail.streaming import flights as sf
-from contrail.streaming.sources import flight_csv_stream, socket_lines
+from contrail.streaming.sources import flight_csv_stream, socket_lines, text_line_stream
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -46,8 +46,11 @@ def _parser() -> argparse.ArgumentParser:
                    "token-stream": "per-batch comma token counts of lines from a socket"}
     for name in ("route-stream", "token-stream"):
         stream = sub.add_parser(name, help=stream_help[name])
-        stream.add_argument("--host", required=True)
-        stream.add_argument("--port", type=int, required=True)
+        stream.add_argument("--host")
+        stream.add_argument("--port", type=int)
+        stream.add_argument("--watch", help="folder of arriving text files instead of a socket")
+        stream.add_argument("--once", action="store_true",
+                            help="process what has arrived, then stop")
         stream.add_argument("--seconds", type=int, default=60)
         stream.add_argument("--checkpoint", default=None)
         stream.add_argument("--output", default=None)
@@ -87,10 +90,16 @@ def main(argv: list[str] | None = None) -> int:
         run(spark, lines, args.output, mode=args.mode, overwrite=args.overwrite)
         return 0
     if args.job in ("route-stream", "token-stream"):
-        trigger = {"processingTime": f"{args.seconds} seconds"}
+        trigger = ({"availableNow": True} if args.once
+                   else {"processingTime": f"{args.seconds} seconds"})
         checkpoint = args.checkpoint or fresh_folder(spark, args.job)
         output = args.output or fresh_folder(spark, f"{args.job}-out")
-        lines = socket_lines(spark, args.host, args.port)
+        if args.watch:
+            lines = text_line_stream(spark, args.watch)
+        elif args.host and args.port:
+            lines = socket_lines(spark, args.host, args.port)
+        else:
+            raise SystemExit("give --watch DIR, or --host and --port")
         if args.job == "route-stream":
             cities = None
             if args.airports:

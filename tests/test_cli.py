@@ -59,3 +59,27 @@ def test_train_and_holdout_jobs_from_csv(spark, scratch):
     assert line.startswith("precision = ") and ", accuracy = " in line
     assert spark.read.parquet(model).count() == 6
     assert main(["holdout-delay-model", src, "--origin", "ORD"]) == 0
+
+
+def test_route_and_token_streams_over_a_watched_folder(spark, scratch):
+    from contrail.streaming import bookings as sb
+    watched = os.path.join(scratch, "feed")
+    os.makedirs(watched)
+    with open(os.path.join(watched, "feed-1.txt"), "w") as f:
+        f.write("1,20141204-103000,AF,153,2145,ADULT,NCE,CDG,20141220,20141231,1,99\n"
+                "2,20141204-103000,AF,153,2145,ADULT,NCE,CDG,20141220,20141231,1,99\n"
+                "not a booking\n")
+    airports = os.path.join(scratch, "airports.txt")
+    with open(airports, "w") as f:
+        f.write("NCE,Nice,NICE,France\nCDG,Charles de Gaulle,PARIS,France\n")
+    out = os.path.join(scratch, "routes")
+    assert main(["route-stream", "--watch", watched, "--airports", airports, "--once",
+                 "--output", out, "--checkpoint", os.path.join(scratch, "cp1")]) == 0
+    rows = sb.read_route_counts(spark, out, with_cities=True).collect()
+    assert [(r.departure_city, r.destination_city, r.num_bookings) for r in rows] == [
+        ("NICE", "PARIS", 2)]
+    tokens = os.path.join(scratch, "tokens")
+    assert main(["token-stream", "--watch", watched, "--once", "--output", tokens,
+                 "--checkpoint", os.path.join(scratch, "cp2")]) == 0
+    counts = {r.token: r.n for r in sb.read_token_counts(spark, tokens).collect()}
+    assert counts["NCE"] == 2 and counts["not a booking"] == 1
