@@ -5,7 +5,7 @@
     python -m contrail token-stream (--host H --port P | --watch DIR) [--seconds N] [--once]
     python -m contrail train-delay-model INPUT MODEL METRICS [--legacy-mode]
     python -m contrail holdout-delay-model INPUT [--origin ORD] [--train-year 2007] [--test-year 2008]
-    python -m contrail score-stream WATCHED_DIR MODEL OUTPUT [--seconds 10] [--per-file-scaling]
+    python -m contrail score-stream WATCHED_DIR MODEL OUTPUT [--seconds 10] [--per-file-scaling] [--once]
 
 Streams keep their checkpoint in ``--checkpoint`` (default: a folder below
 ``spark.checkpoint.dir``) and resume from it after a restart.
@@ -78,6 +78,7 @@ def _parser() -> argparse.ArgumentParser:
     score.add_argument("--checkpoint", default=None)
     score.add_argument("--per-file-scaling", action="store_true",
                        help="scale each file with its own statistics")
+    score.add_argument("--once", action="store_true", help="score what has arrived, then stop")
     return parser
 
 
@@ -127,7 +128,8 @@ def main(argv: list[str] | None = None) -> int:
         model = DelayModel.load(spark, args.model)
         checkpoint = args.checkpoint or fresh_folder(spark, "score-stream")
         rows = flight_csv_stream(spark, args.watched).where(F.col("src_file").isNotNull())
-        trigger = {"processingTime": f"{args.seconds} seconds"}
+        trigger = ({"availableNow": True} if args.once
+                   else {"processingTime": f"{args.seconds} seconds"})
         if args.per_file_scaling:
             query = sf.start_per_file_scoring(rows, model.weights, args.output, checkpoint, trigger)
         else:

@@ -59,6 +59,12 @@ def test_train_and_holdout_jobs_from_csv(spark, scratch):
     assert line.startswith("precision = ") and ", accuracy = " in line
     assert spark.read.parquet(model).count() == 6
     assert main(["holdout-delay-model", src, "--origin", "ORD"]) == 0
+    predictions = os.path.join(scratch, "predictions")
+    assert main(["score-stream", src, model, predictions, "--once",
+                 "--checkpoint", os.path.join(scratch, "cp")]) == 0
+    lines = [r.value for r in spark.read.text(os.path.join(predictions, "lines")).collect()]
+    assert len(lines) == 250
+    assert all(":prediction for delay= " in line for line in lines)
 
 
 def test_route_and_token_streams_over_a_watched_folder(spark, scratch):
