@@ -36,11 +36,6 @@ def booking_check(fields: Column) -> Column:
             .when(~is_decimal_text(field(fields, 11)), F.lit("ticket_price")))
 
 
-def _checked(lines: DataFrame) -> DataFrame:
-    return (lines.withColumn("_fields", comma_fields(F.col("value")))
-            .withColumn("_reason", booking_check(F.col("_fields"))))
-
-
 def _well_formed(lines: DataFrame, mode: str) -> DataFrame:
     if mode not in MODES:
         raise ValueError(f"mode must be one of {MODES}, got {mode!r}")
@@ -84,9 +79,14 @@ def parse_booking_lines(lines: DataFrame, mode: str = "drop",
 
 
 def booking_quarantine(lines: DataFrame) -> DataFrame:
-    """Lines that fail validation, unchanged, with the first failed check."""
-    return (_checked(lines).where(F.col("_reason").isNotNull())
-            .select("line_id", "value", F.col("_reason").alias("reason")))
+    """Lines that fail validation, unchanged, with the first failed check.
+
+    The whole-line pattern picks the bad lines; only those are split to name
+    the check they fail.
+    """
+    bad = lines.where(~F.coalesce(F.col("value").rlike(WELL_FORMED_LINE), F.lit(False)))
+    return bad.select("line_id", "value",
+                      booking_check(comma_fields(F.col("value"))).alias("reason"))
 
 
 def route_counts(bookings: DataFrame) -> DataFrame:
