@@ -114,13 +114,16 @@ def judged(docs: DataFrame, ratios: list[float], text: str = "text",
     rows = rows.withColumn("_lines", lines)
     words = F.size("_words").cast("long")
     failed = (words < LEAST_WORDS) | (100 * F.col("_repeated") > MOST_REPEATED_PERCENT * words)
-    return unpacked(
+    verdicts = unpacked(
         rows, docs.columns, n_words=words,
         word_chars=F.length(F.array_join("_words", "")).cast("long"),
         n_symbols=F.length(F.regexp_replace("_text", r"[^#*$%&|<>]+", "")).cast("long"),
         n_dup_lines=(F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long"),
         n_repeat_words=F.col("_repeated"), base_failed=failed,
         kept=~failed & (F.col("_score") >= threshold), score=F.col("_score"))
+    # A generator between the counts and the caller keeps a filter on ``kept`` from
+    # being pushed down, where it would repeat the counts' work for every word.
+    return verdicts.select(F.inline(F.array(F.struct(*verdicts.columns))))
 
 
 def trusted_documents(docs: DataFrame, labels: DataFrame, most: int = MOST_TRUSTED,
