@@ -180,7 +180,10 @@ def similar_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     copies = stored(sets.where("n > 0").select("id", *same).join(first.where("copies > 1"), same)
                     .where("id <> first").select("id", "first"), "copies")
 
-    postings = (sets.join(copies.select("id").distinct(), "id", "left_anti")
+    # Lists of ids are stored by themselves: they are small enough that the planner
+    # often broadcasts them and leaves the wide side of the join where it is.
+    copied = stored(copies.select("id").distinct(), "copied-ids")
+    postings = (sets.join(copied, "id", "left_anti")
                 .select(F.explode("grams").alias("gram"), "id", "n"))
     shared = postings.groupBy("gram").agg(F.count(F.lit(1)).alias("sets")).where("sets > 1").select("gram")
     postings = stored(postings.join(shared, "gram"), "shared-grams")
@@ -188,8 +191,9 @@ def similar_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     smallest = F.expr(f"({PERCENT} * n + 99) div 100")
     possible = postings.groupBy("id").agg(F.count(F.lit(1)).alias("k"), F.first("n").alias("n")).where(
         F.col("k") >= least_shared(smallest)).select("id")
+    possible = stored(possible, "possible-ids")
     postings = stored(postings.join(possible, "id", "left_semi"), "postings")
-    segments = stored(docs.join(postings.select("id").distinct(), "id", "left_semi")
+    segments = stored(docs.join(possible, "id", "left_semi")
                       .mapInArrow(_segments, f"id {kind}, fragment int, grams array<long>"), "segments")
 
     links = copies.select(F.col("id").alias("a"), F.col("first").alias("b"))
