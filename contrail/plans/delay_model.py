@@ -90,24 +90,15 @@ def holdout_sets(eligible: DataFrame, origin: str = "ORD", train_year: int = 200
     return sets, scaler
 
 
-# Year-holdout models already trained in this process, by input identity,
-# origin, years and settings (training is deterministic).
-_HOLDOUT_MODELS: dict[tuple, DelayModel] = {}
-
-
 def holdout_model(spark: SparkSession, data_dir: str, origin: str = "ORD",
                   train_year: int = 2007, test_year: int = 2008,
                   settings: TrainingSettings = TrainingSettings()):
     """The scaled holdout sets (lazy) and the model trained on their training rows."""
     eligible = fl.eligible_flights(tables.flight_rows(spark, data_dir), ("origin",))
     sets, scaler = holdout_sets(eligible, origin, train_year, test_year)
-    key = (_table_identity(spark, data_dir), origin, train_year, test_year, settings, scaler)
-    model = _HOLDOUT_MODELS.get(key)
-    if model is None:
-        weights = train_linear_svm(sets.where(F.col("split") == "train"), Z_FEATURES, "label",
-                                   settings.iterations, settings.reg, settings.step)
-        model = DelayModel(scaler, tuple(weights))
-        _HOLDOUT_MODELS[key] = model
+    weights = train_linear_svm(sets.where(F.col("split") == "train"), Z_FEATURES, "label",
+                               settings.iterations, settings.reg, settings.step)
+    model = DelayModel(scaler, tuple(weights))
     return sets, model
 
 
@@ -287,15 +278,14 @@ _TRAINED: dict[tuple, str] = {}
 
 
 def _table_identity(spark: SparkSession, data_dir: str) -> tuple:
-    """Paths, sizes and modification times of the flight table's files."""
-    files = (spark.read.format("binaryFile").load(tables.table_path(data_dir, "flight_rows"))
-             .select("path", "length", "modificationTime").collect())
-    return tuple(sorted((r["path"], r["length"], str(r["modificationTime"])) for r in files))
+    """Number, total size and newest modification time of the flight table's files."""
+    return tuple(spark.read.format("binaryFile").load(tables.table_path(data_dir, "flight_rows")).agg(
+        F.count(F.lit(1)), F.sum("length"), F.max("modificationTime").cast("string")).first())
 
 
 def _model_key(spark: SparkSession, data_dir: str, split: SplitSettings,
                settings: TrainingSettings) -> tuple:
-    return (_table_identity(spark, data_dir), split, settings,
+    return (data_dir, _table_identity(spark, data_dir), split, settings,
             spark.sparkContext.getCheckpointDir())
 
 

@@ -21,8 +21,6 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
-    "spark.sql.shuffle.partitions": "200",
-    "spark.sql.files.maxPartitionBytes": str(128 * 1024 * 1024),
     # Checkpoint files of DataFrames that are no longer referenced are removed.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
@@ -32,13 +30,16 @@ def build_session(app_name: str = "contrail", master: str | None = None,
                   conf: dict[str, str] | None = None) -> SparkSession:
     """Create a session with the library's defaults applied.
 
-    An already active session is returned as it is (only ``conf`` is applied),
-    so jobs started from a notebook or a test keep that session's settings.
+    An already active session is returned as it is, with those of ``conf`` applied
+    that can still change, so jobs started from a notebook or a test keep that
+    session's settings. Sizes such as the number of shuffle partitions are left to
+    the cluster and to ``spark-submit``.
     """
     active = SparkSession.getActiveSession()
     if active is not None:
         for key, value in (conf or {}).items():
-            active.conf.set(key, value)
+            if active.conf.isModifiable(key):
+                active.conf.set(key, value)
         return active
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -52,9 +53,9 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
     It is read from the session (``spark.checkpoint.dir`` or a checkpoint
-    folder already set on the context). Only a local-mode session without one
-    gets a fresh temporary folder; a cluster session without one is an error,
-    because a machine-local folder would not be visible to other executors.
+    folder already set on the context). Only a local-mode session without one,
+    as in a notebook or a test, gets a fresh temporary folder. On a cluster that is
+    an error: a machine-local folder would not be visible to other executors.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -69,7 +70,7 @@ def checkpoint_root(spark: SparkSession) -> str:
     if configured:
         sc.setCheckpointDir(configured)
         return sc.getCheckpointDir() or configured
-    if sc.master.startswith("local"):
+    if sc.master == "local" or sc.master.startswith("local["):
         folder = tempfile.mkdtemp(prefix="contrail-")
         sc.setCheckpointDir(folder)
         return sc.getCheckpointDir() or folder

@@ -26,35 +26,35 @@ def lines(spark, values):
         "line_id bigint, arrived_at timestamp, value string")
 
 
-GOOD = "1,20141204-103000,AF,153,2145,SENIOR,NCE,CDG,20141220,20141231,2,150"
+GOOD = "8817,20230611-074512,QX,9020,55301,CHILD,OSL,KEF,20230702,20230716,4,312.5"
 
 
 def test_parse_keeps_well_formed_and_types_fields(spark):
     df = lines(spark, [
         GOOD,
-        "2,20141204-103000,AF,153,2145,ADULT,NCE,CDG,20141220,20141231, 2 ,0.125,EXTRA",
-        "3,20140230-103000,AF,1,1,ADULT,ncE, CDG,2014,,+3,10.135",
-        "4,20141204-103000,AF,1,1,ADULT,NCE,CDG,20141220,20141231,1",
-        "", ",,,", "5,x,AF,1,1,ADULT,NCE,CDG,20141220,20141231,two,10",
-        "6,x,AF,1,1,ADULT,NCE,CDG,20141220,20141231,2,N/A",
+        "2,20230611-074512,QX,9020,55301,ADULT,OSL,KEF,20230702,20230716, 2 ,0.125,EXTRA",
+        "3,20230230-074512,QX,1,1,ADULT,osL, KEF,2023,,+3,10.135",
+        "4,20230611-074512,QX,1,1,ADULT,OSL,KEF,20230702,20230716,1",
+        "", ",,,", "5,x,AF,1,1,ADULT,OSL,KEF,20230702,20230716,two,10",
+        "6,x,AF,1,1,ADULT,OSL,KEF,20230702,20230716,2,N/A",
     ])
     out = {r["line_id"]: r for r in bk.parse_booking_lines(df).collect()}
     assert sorted(out) == [0, 1, 2]
-    assert out[0]["booking_ts"] == dt.datetime(2014, 12, 4, 10, 30)
-    assert out[0]["departure_date"] == dt.date(2014, 12, 20)
-    assert out[0]["ticket_price"] == Decimal("150.00")
+    assert out[0]["booking_ts"] == dt.datetime(2023, 6, 11, 7, 45, 12)
+    assert out[0]["departure_date"] == dt.date(2023, 7, 2)
+    assert out[0]["ticket_price"] == Decimal("312.50")
     assert out[1]["nb_passengers"] == 2 and out[1]["ticket_price"] == Decimal("0.13")
     assert out[2]["booking_ts"] is None and out[2]["departure_date"] is None
     assert out[2]["return_date"] is None
-    assert out[2]["departure_airport"] == "ncE" and out[2]["destination_airport"] == " CDG"
+    assert out[2]["departure_airport"] == "osL" and out[2]["destination_airport"] == " KEF"
     assert out[2]["nb_passengers"] == 3 and out[2]["ticket_price"] == Decimal("10.14")
 
 
 def test_quarantine_reasons_and_disjoint_cover(spark):
     values = [GOOD, "a,b", "", ",,,",
-              "5,x,AF,1,1,ADULT,NCE,CDG,20141220,20141231,two,10",
-              "6,x,AF,1,1,ADULT,NCE,CDG,20141220,20141231,2,N/A",
-              "7,x,AF,1,1,ADULT,NCE,CDG,20141220,20141231,2,1.",
+              "5,x,AF,1,1,ADULT,OSL,KEF,20230702,20230716,two,10",
+              "6,x,AF,1,1,ADULT,OSL,KEF,20230702,20230716,2,N/A",
+              "7,x,AF,1,1,ADULT,OSL,KEF,20230702,20230716,2,1.",
               "ligne libre, sans champs, Ünïcode"]  # made-up junk lines for the test
     df = lines(spark, values)
     bad = {r["line_id"]: r["reason"] for r in bk.booking_quarantine(df).collect()}
@@ -73,44 +73,42 @@ def test_strict_mode_fails_on_a_bad_line(spark):
 
 
 def test_route_counts_keep_direction_repeats_and_exact_codes(spark):
-    rows = [GOOD, GOOD, GOOD.replace("NCE,CDG", "CDG,NCE"), GOOD.replace("NCE,CDG", "nce,CDG")]
+    rows = [GOOD, GOOD, GOOD.replace("OSL,KEF", "KEF,OSL"), GOOD.replace("OSL,KEF", "osl,KEF")]
     counts = {(r[0], r[1]): r[2] for r in bk.route_counts(
         bk.parse_booking_lines(lines(spark, rows))).collect()}
-    assert counts == {("NCE", "CDG"): 2, ("CDG", "NCE"): 1, ("nce", "CDG"): 1}
+    assert counts == {("OSL", "KEF"): 2, ("KEF", "OSL"): 1, ("osl", "KEF"): 1}
 
 
 def test_rank_routes_orders_ties_by_codes(spark):
     counts = spark.createDataFrame(
-        [("NCE", "CDG", 3), ("LYS", "MRS", 2), ("BRU", "SXB", 2), ("LGW", "BOD", 2),
-         ("NCE", "ORY", 2), ("FCO", "TRN", 1), ("BRU", "AAA", 2)],
+        [("OSL", "AES", 1), ("TLL", "RIX", 4), ("ARN", "HEL", 4), ("OSL", "KEF", 9), ("ARN", "BGO", 4)],
         "departure_airport string, destination_airport string, num_bookings bigint")
     ranked = sorted(bk.rank_routes(counts).collect(), key=lambda r: r["position"])
     assert [(r["departure_airport"], r["destination_airport"]) for r in ranked] == [
-        ("NCE", "CDG"), ("BRU", "AAA"), ("BRU", "SXB"), ("LGW", "BOD"), ("LYS", "MRS"),
-        ("NCE", "ORY"), ("FCO", "TRN")]
-    assert [r["position"] for r in ranked] == list(range(1, 8))
+        ("OSL", "KEF"), ("ARN", "BGO"), ("ARN", "HEL"), ("TLL", "RIX"), ("OSL", "AES")]
+    assert [r["position"] for r in ranked] == list(range(1, 6))
 
 
 def test_ranking_jobs_write_text_in_rank_order(spark, scratch):
-    rows = [GOOD] * 3 + [GOOD.replace("NCE,CDG", "LYS,MRS")] * 2 + ["bad"]
+    rows = [GOOD] * 3 + [GOOD.replace("OSL,KEF", "TLL,RIX")] * 2 + ["bad"]
     ranked = rank_booking_routes(spark, lines(spark, rows), f"{scratch}/rdd")
     assert ranked.count() == 2
     text = [r.value for r in spark.read.text(f"{scratch}/rdd").collect()]
-    assert text == ["((NCE,CDG),3)", "((LYS,MRS),2)"]
+    assert text == ["((OSL,KEF),3)", "((TLL,RIX),2)"]
     with pytest.raises(Exception):
         rank_booking_routes(spark, lines(spark, rows), f"{scratch}/rdd")
     sql_ranked = rank_booking_routes_sql(spark, lines(spark, rows), f"{scratch}/sql")
     assert sorted(sql_ranked.collect()) == sorted(ranked.collect())
     assert [r.value for r in spark.read.text(f"{scratch}/sql").collect()] == [
-        "[NCE,CDG,3]", "[LYS,MRS,2]"]
+        "[OSL,KEF,3]", "[TLL,RIX,2]"]
 
 
 def airport_rows(spark):
     return spark.createDataFrame(
-        [Row("NCE", "Nice Cote d'Azur", "NICE", "France"),
-         Row("CDG", "Charles de Gaulle", "PARIS", "France"),
-         Row("ORY", "Orly", "PARIS", "France"),
-         Row("ORY", "Orly", "PARIS", "France"),
+        [Row("OSL", "Gardermoen", "OSLO", "North"),
+         Row("KEF", "Keflavik", "REYKJAVIK", "North"),
+         Row("AES", "Downtown", "REYKJAVIK", "North"),
+         Row("AES", "Downtown", "REYKJAVIK", "North"),
          Row("XYZ", "Other", "ZETA", "Nowhere"),
          Row("XYZ", "Other", "ALPHA", "Nowhere"),
          Row("NUL", "No city", None, "Nowhere")],
@@ -119,16 +117,16 @@ def airport_rows(spark):
 
 def test_cities_attach_after_counting_without_multiplying(spark):
     counts = spark.createDataFrame(
-        [("NCE", "CDG", 3), ("NCE", "ORY", 2), ("XYZ", "LYO", 1), ("NUL", "ORY", 4)],
+        [("OSL", "KEF", 3), ("OSL", "AES", 2), ("XYZ", "LYO", 1), ("NUL", "AES", 4)],
         "departure_airport string, destination_airport string, num_bookings bigint")
     out = {(r[0], r[2]): (r[1], r[3], r[4]) for r in
            ap.attach_cities(counts, ap.airport_cities(airport_rows(spark))).collect()}
-    assert out == {("NCE", "CDG"): ("NICE", "PARIS", 3), ("NCE", "ORY"): ("NICE", "PARIS", 2),
+    assert out == {("OSL", "KEF"): ("OSLO", "REYKJAVIK", 3), ("OSL", "AES"): ("OSLO", "REYKJAVIK", 2),
                    ("XYZ", "LYO"): ("ALPHA", "Unknown", 1),
-                   ("NUL", "ORY"): ("Unknown", "PARIS", 4)}
+                   ("NUL", "AES"): ("Unknown", "REYKJAVIK", 4)}
     pairs = {(r[0], r[1]): r[2] for r in ap.city_pair_counts(
         ap.attach_cities(counts, ap.airport_cities(airport_rows(spark)))).collect()}
-    assert pairs[("NICE", "PARIS")] == 5
+    assert pairs[("OSLO", "REYKJAVIK")] == 5
     unknown = {r[0]: (r[1], r[2]) for r in
                ap.unknown_airport_codes(counts, airport_rows(spark)).collect()}
     assert unknown == {"LYO": (0, 1)}
@@ -150,10 +148,10 @@ def test_token_counts_sum_to_all_tokens(spark):
 
 
 def test_summary_tables_are_written_once_each(spark, scratch):
-    rows = [GOOD, GOOD.replace("NCE,CDG", "NCE,ORY"), GOOD.replace(",AF,", ",BA,"), "bad"]
+    rows = [GOOD, GOOD.replace("OSL,KEF", "OSL,AES"), GOOD.replace(",QX,", ",ZK,"), "bad"]
     out = {r[0]: r[1] for r in write_booking_summaries(
         spark, lines(spark, rows), airport_rows(spark), scratch).collect()}
     assert out == {"city_pairs": 1, "segments": 2, "carriers": 2}
     segments = spark.read.parquet(f"{scratch}/segments")
-    assert dict(((r[0], r[1]), r[3]) for r in segments.collect())[("NCE", "CDG")] == \
-        Decimal("300.00")
+    assert dict(((r[0], r[1]), r[3]) for r in segments.collect())[("OSL", "KEF")] == \
+        Decimal("625.00")

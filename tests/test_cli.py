@@ -18,16 +18,16 @@ def test_rank_routes_from_text_files(spark, scratch):
     src = os.path.join(scratch, "bookings")
     os.makedirs(src)
     with open(os.path.join(src, "part1.csv"), "w") as f:
-        for dep, dest, n in (("NCE", "CDG", 3), ("LYS", "MRS", 2), ("BRU", "SXB", 2)):
+        for dep, dest, n in (("OSL", "KEF", 3), ("TLL", "RIX", 2), ("BRU", "SXB", 2)):
             for i in range(n):
-                f.write(f"{i},20141204-103000,AF,153,2145,ADULT,{dep},{dest},20141220,"
-                        f"20141231,1,99\n")
+                f.write(f"{i},20230611-074512,QX,9020,55301,CHILD,{dep},{dest},20230702,"
+                        f"20230716,1,99\n")
         f.write("short,line\n")
     assert main(["rank-routes", src, os.path.join(scratch, "out")]) == 0
     assert [r.value for r in spark.read.text(os.path.join(scratch, "out")).collect()] == [
-        "((NCE,CDG),3)", "((BRU,SXB),2)", "((LYS,MRS),2)"]
+        "((OSL,KEF),3)", "((BRU,SXB),2)", "((TLL,RIX),2)"]
     assert main(["rank-routes", src, os.path.join(scratch, "sql"), "--sql"]) == 0
-    assert spark.read.text(os.path.join(scratch, "sql")).first().value == "[NCE,CDG,3]"
+    assert spark.read.text(os.path.join(scratch, "sql")).first().value == "[OSL,KEF,3]"
 
 
 def flight_line(rng, year, origin):
@@ -72,12 +72,12 @@ def test_route_and_token_streams_over_a_watched_folder(spark, scratch):
     watched = os.path.join(scratch, "feed")
     os.makedirs(watched)
     with open(os.path.join(watched, "feed-1.txt"), "w") as f:
-        f.write("1,20141204-103000,AF,153,2145,ADULT,NCE,CDG,20141220,20141231,1,99\n"
-                "2,20141204-103000,AF,153,2145,ADULT,NCE,CDG,20141220,20141231,1,99\n"
+        f.write("1,20230611-074512,QX,9020,55301,CHILD,OSL,KEF,20230702,20230716,1,99\n"
+                "2,20230611-074512,QX,9020,55301,CHILD,OSL,KEF,20230702,20230716,1,99\n"
                 "not a booking\n")
     airports = os.path.join(scratch, "airports.txt")
     with open(airports, "w") as f:
-        f.write("NCE,Nice,NICE,France\nCDG,Charles de Gaulle,PARIS,France\n")
+        f.write("OSL,Nice,NICE,France\nKEF,Charles de Gaulle,PARIS,France\n")
     out = os.path.join(scratch, "routes")
     assert main(["route-stream", "--watch", watched, "--airports", airports, "--once",
                  "--output", out, "--checkpoint", os.path.join(scratch, "cp1")]) == 0
@@ -88,4 +88,4 @@ def test_route_and_token_streams_over_a_watched_folder(spark, scratch):
     assert main(["token-stream", "--watch", watched, "--once", "--output", tokens,
                  "--checkpoint", os.path.join(scratch, "cp2")]) == 0
     counts = {r.token: r.n for r in sb.read_token_counts(spark, tokens).collect()}
-    assert counts["NCE"] == 2 and counts["not a booking"] == 1
+    assert counts["OSL"] == 2 and counts["not a booking"] == 1

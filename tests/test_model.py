@@ -148,15 +148,16 @@ def test_metrics_line_format(spark, values, line):
     assert df.select(metrics_line(df.p, df.r, df.f, df.a)).first()[0] == line
 
 
-def test_grouped_svm_distributed_path_matches(spark, monkeypatch):
-    """Above the local bound the weights stay a distributed table."""
+def test_grouped_svm_matches_one_model_per_group(spark):
+    """A null group is a group; one with equal labels gets zero weights."""
     from contrail.operators import svm
-    monkeypatch.setattr(svm, "MAX_LOCAL_GROUPS", 1)
     parts = {"ORD": sample(8, 30), None: sample(9, 25)}
     rows = [(k,) + tuple(map(float, r)) + (float(l),)
             for k, (x, labels) in parts.items() for r, l in zip(x, labels)]
+    rows += [("same", float(i), 1.0, -float(i), 0.0) for i in range(5)]
     df = spark.createDataFrame(rows, "g string, a double, b double, c double, label double")
     got = {r["g"]: [r["w_a"], r["w_b"], r["w_c"]] for r in
            svm.train_linear_svm_by_group(df, ["g"], FEATS, iterations=5).collect()}
     for key, (x, labels) in parts.items():
         assert np.allclose(got[key], numpy_svm(x, labels, iterations=5), atol=1e-9)
+    assert got["same"] == [0.0, 0.0, 0.0]
