@@ -108,7 +108,8 @@ def _scored(vocabulary: Vocabulary, symbol_counts: np.ndarray, weights: dict[str
     counts over known words, and the words whose counts must be joined."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         net = Network(symbol_counts, MEMBER_CLASSES, MEMBER_CLASSES + ENDINGS, HIDDEN)
-        net.weights = {k: np.frombuffer(weights[k], np.float32).reshape(v.shape) for k, v in net.weights.items()}
+        if weights:  # else there was nothing to learn from, and the corpus counts decide
+            net.weights = {k: np.frombuffer(weights[k], np.float32).reshape(v.shape) for k, v in net.weights.items()}
         for batch in batches:
             rows = []
             for block in words(batch.column(1)):

@@ -124,9 +124,9 @@ def test_mixture_reaches_its_targets(spark, empty):
     mixed = mixing.with_copies(docs, F.size(F.split(F.trim("text"), " ")))
     found = {r["source"]: r for r in mixed.groupBy("source").agg(
         F.first("target").alias("target"), F.sum(F.col("copies") * 10).alias("taken")).collect()}
-    # 12,750 words at weights 3, 1, 2 and 3: "a" and null stop at twice their size.
-    # 2,750 are left for "b" and "ü" at 1 to 2; "ü" stops at 1,000, "b" gets the rest.
-    assert {s: round(r["target"]) for s, r in found.items()} == {"a": 6000, "b": 1750, "ü": 1000, None: 4000}
+    # 12,750 words at weights 3, 1, 2 and 3: "ü" and null stop at twice their size,
+    # 1,000 and 4,000. The other 7,750 are left for "a" and "b" at 3 to 1.
+    assert {s: r["target"] for s, r in found.items()} == {"a": 5812.5, "b": 1937.5, "ü": 1000, None: 4000}
     assert all(abs(r["taken"] - r["target"]) <= 0.15 * r["target"] for r in found.values())
     assert mixing.mix_documents(docs).groupBy("doc_id").count().where("count > 2").count() == 0
     assert mixing.mix_documents(docs).count() == mixing.mix_documents(docs.repartition(5)).count()
