@@ -7,8 +7,10 @@
     python -m contrail holdout-delay-model INPUT [--origin ORD] [--train-year 2007] [--test-year 2008]
     python -m contrail score-stream WATCHED_DIR MODEL OUTPUT [--seconds 10] [--per-file-scaling] [--once]
 
-Streams keep their checkpoint in ``--checkpoint`` (default: a folder below
-``spark.checkpoint.dir``) and resume from it after a restart.
+Streams keep their checkpoint in ``--checkpoint`` (default: ``OUTPUT-checkpoint``,
+beside the output). Started again with the same output, they resume where they
+stopped and count every line once. Without ``--output`` the booking streams print
+their counts and start afresh.
 """
 
 from __future__ import annotations
@@ -39,7 +41,8 @@ def _parser() -> argparse.ArgumentParser:
     rank.add_argument("input")
     rank.add_argument("output")
     rank.add_argument("--sql", action="store_true", help="rank through SQL over a named table")
-    rank.add_argument("--mode", choices=("drop", "strict"), default="drop")
+    rank.add_argument("--mode", choices=("drop", "strict"), default="strict",
+                      help="fail on the first malformed line, or leave such lines out")
     rank.add_argument("--overwrite", action="store_true")
 
     stream_help = {"route-stream": "per-batch route counts of booking lines from a socket",
@@ -82,6 +85,10 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _beside(output: str) -> str:
+    return f"{output.rstrip('/')}-checkpoint"
+
+
 def main(argv: list[str] | None = None) -> int:
     args = _parser().parse_args(argv)
     spark = build_session(f"contrail-{args.job}", master=args.master)
@@ -93,8 +100,8 @@ def main(argv: list[str] | None = None) -> int:
     if args.job in ("route-stream", "token-stream"):
         trigger = ({"availableNow": True} if args.once
                    else {"processingTime": f"{args.seconds} seconds"})
-        checkpoint = args.checkpoint or fresh_folder(spark, args.job)
-        output = args.output or fresh_folder(spark, f"{args.job}-out")
+        output = args.output or fresh_folder(spark, args.job)
+        checkpoint = args.checkpoint or _beside(output)
         if args.watch:
             lines = text_line_stream(spark, args.watch)
         elif args.host and args.port:
@@ -126,7 +133,7 @@ def main(argv: list[str] | None = None) -> int:
         return 0
     if args.job == "score-stream":
         model = DelayModel.load(spark, args.model)
-        checkpoint = args.checkpoint or fresh_folder(spark, "score-stream")
+        checkpoint = args.checkpoint or _beside(args.output)
         rows = flight_csv_stream(spark, args.watched).where(F.col("src_file").isNotNull())
         trigger = ({"availableNow": True} if args.once
                    else {"processingTime": f"{args.seconds} seconds"})

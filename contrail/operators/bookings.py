@@ -18,6 +18,7 @@ from contrail.functions.parsing import (comma_fields, compact_date,
                                         is_int_text)
 from contrail.functions.text import comma_tokens
 from contrail.schemas import BOOKING_FIELDS
+from contrail.session import checkpoint_root
 
 MODES = ("drop", "strict")
 
@@ -167,6 +168,48 @@ def carrier_counts(bookings: DataFrame) -> DataFrame:
     return bookings.groupBy("carrier_code").agg(F.count(F.lit(1)).alias("num_bookings"))
 
 
+def carrier_route_counts(bookings: DataFrame) -> DataFrame:
+    """Well-formed lines per carrier and directed route, all codes as written."""
+    return (bookings.groupBy("carrier_code", "departure_airport", "destination_airport")
+            .agg(F.count(F.lit(1)).alias("num_bookings")))
+
+
+def booking_lead_time(bookings: DataFrame) -> DataFrame:
+    """Calendar days from booking to departure per directed route.
+
+    Bookings without a readable booking time or departure date are left out; a
+    departure before the booking counts as a negative number of days.
+    """
+    days = F.datediff(F.col("departure_date"), F.col("booking_ts").cast("date"))
+    return (bookings.withColumn("_days", days).where(F.col("_days").isNotNull())
+            .groupBy("departure_airport", "destination_airport")
+            .agg(F.count(F.lit(1)).alias("num_bookings"), F.min("_days").alias("min_lead_days"),
+                 F.avg("_days").alias("avg_lead_days"), F.max("_days").alias("max_lead_days")))
+
+
+def clean_booking_feed(lines: DataFrame) -> DataFrame:
+    """Typed bookings without replayed lines.
+
+    Equal lines become one row with the id and time of the earliest arrival and
+    ``times_received``. ``shared_id`` marks bookings whose id other, different
+    lines use too; all of them stay.
+    """
+    checkpoint_root(lines.sparkSession)
+    earliest = F.min(F.struct("arrived_at", "line_id"))
+    kept = (_well_formed(lines, "drop").groupBy("value")
+            .agg(F.count(F.lit(1)).alias("times_received"), earliest.alias("_first"))
+            .select(F.col("_first.line_id").alias("line_id"),
+                    F.col("_first.arrived_at").alias("arrived_at"), "times_received", "value"))
+    kept = parse_booking_lines(kept, keep=("line_id", "arrived_at", "times_received")) \
+        .checkpoint(eager=True)
+    shared = (kept.groupBy("booking_id").agg(F.count(F.lit(1)).alias("_lines"))
+              .where(F.col("_lines") > 1))
+    keep = ("line_id", "arrived_at", "times_received")
+    return kept.join(shared, "booking_id", "left").select(
+        *keep, F.col("_lines").isNotNull().alias("shared_id"),
+        *[c for c in kept.columns if c not in keep])
+
+
 def token_counts(lines: DataFrame, group_cols: tuple[str, ...] = ()) -> DataFrame:
     """Occurrences of each comma token over all lines (optionally per group).
 

@@ -13,10 +13,10 @@ model reads are integers and (year, month, day_of_month) is a real date.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from contrail.functions.calendar import departure_hour, holiday_distance
+from contrail.functions.calendar import departure_hour, flight_date_key, holiday_distance
 from contrail.functions.parsing import calendar_date, int_text, is_int_text, na_to_null
 from contrail.schemas import DELAY_THRESHOLD, FEATURES
 from contrail.session import checkpoint_root
@@ -138,6 +138,42 @@ def delay_rates(features: DataFrame, keys: list[Column | str]) -> DataFrame:
         .withColumn("delay_rate", F.col("delayed") / F.col("flights")))
 
 
+def daily_delay_trend(features: DataFrame) -> DataFrame:
+    """Delay rate per origin and flight date, and over the seven days up to it.
+
+    ``features`` are eligible flights with their ``origin``. Days are counted
+    first, so the window holds one row per origin and calendar day.
+    """
+    year, month, day = (F.col(c).cast("int") for c in ("year", "month", "day_of_month"))
+    daily = delay_rates(features, ["origin", calendar_date(year, month, day).alias("_date"),
+                                   flight_date_key(year, month, day).alias("date_key")])
+    week = (Window.partitionBy("origin").orderBy(F.unix_date("_date")).rangeBetween(-6, 0))
+    return (daily.withColumn("flights_7d", F.sum("flights").over(week))
+            .withColumn("delay_rate_7d", F.sum("delayed").over(week) / F.col("flights_7d"))
+            .drop("_date"))
+
+
+DELAY_CAUSES = ("carrier", "weather", "nas", "security", "late_aircraft")
+
+
+def delay_cause_minutes(rows: DataFrame) -> DataFrame:
+    """Flights and delay minutes per origin and cause, and the cause's share of
+    the origin's minutes. Only whole numbers above 0 count as minutes.
+
+    All causes are summed in one aggregation by origin and then made rows.
+    """
+    minutes = {cause: int_text(F.col(f"{cause}_delay")) for cause in DELAY_CAUSES}
+    sums = rows.where(not_header()).groupBy("origin").agg(*[
+        F.struct(F.lit(cause).alias("cause"), F.count_if(m > 0).alias("flights"),
+                 F.coalesce(F.sum(F.when(m > 0, m)), F.lit(0)).alias("minutes")).alias(cause)
+        for cause, m in minutes.items()])
+    total = sum((F.col(f"{cause}.minutes") for cause in DELAY_CAUSES), F.lit(0))
+    return (sums.select("origin", total.alias("_total"), F.inline(F.array(*DELAY_CAUSES)))
+            .where(F.col("flights") > 0)
+            .select("origin", "cause", "flights", "minutes",
+                    (F.col("minutes") / F.col("_total")).alias("share")))
+
+
 def sentinel_delay_counts(features: DataFrame, sentinel: int = -1) -> DataFrame:
     """Eligible flights kept and dropped by removing a placeholder delay value."""
     is_sentinel = F.col("dep_delay") == sentinel

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from contrail.operators import airports as ap
 from contrail.operators import bookings as bk
+from contrail.operators import flights as fl
+from contrail.plans.flights import ELIGIBLE_CTE
 from contrail.session import fresh_folder
 from contrail.sources import tables
 
@@ -46,32 +48,32 @@ def rank_booking_routes(spark: SparkSession, lines: DataFrame, output: str,
     return ranked
 
 
-# Route ranking as Spark SQL over a named table of parsed bookings. The rank is
-# built from bounded pieces (see ``operators.bookings.rank_routes``) instead of
+# Route ranking as Spark SQL over a named table of parsed bookings. The counts are
+# kept, as the ranking reads them three times. The rank is built from bounded pieces (see ``operators.bookings.rank_routes``) instead of
 # one global window that would run in a single task.
+ROUTE_COUNTS_SPARK_SQL = """
+SELECT departure_airport, destination_airport, count(*) AS num_bookings
+FROM {table} GROUP BY departure_airport, destination_airport"""
+
 RANKING_SPARK_SQL = """
-WITH counts AS (
-  SELECT departure_airport, destination_airport, count(*) AS num_bookings
-  FROM {table}
-  GROUP BY departure_airport, destination_airport
-), levels AS (
+WITH levels AS (
   SELECT num_bookings,
          sum(count(*)) OVER (ORDER BY num_bookings DESC
                              ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
            - count(*) AS before_level
-  FROM counts GROUP BY num_bookings
+  FROM {counts} GROUP BY num_bookings
 ), deps AS (
   SELECT num_bookings, departure_airport,
          sum(count(*)) OVER (PARTITION BY num_bookings ORDER BY departure_airport
                              ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
            - count(*) AS before_dep
-  FROM counts GROUP BY num_bookings, departure_airport
+  FROM {counts} GROUP BY num_bookings, departure_airport
 )
 SELECT CAST(l.before_level + d.before_dep
             + row_number() OVER (PARTITION BY c.num_bookings, c.departure_airport
                                  ORDER BY c.destination_airport) AS INT) AS position,
        c.departure_airport, c.destination_airport, c.num_bookings
-FROM counts c
+FROM {counts} c
 JOIN deps d ON c.num_bookings = d.num_bookings AND c.departure_airport = d.departure_airport
 JOIN levels l ON c.num_bookings = l.num_bookings
 """
@@ -82,11 +84,46 @@ def rank_booking_routes_sql(spark: SparkSession, lines: DataFrame, output: str,
                             overwrite: bool = False) -> DataFrame:
     """The route ranking through SQL over a named table; writes ``[DEP,DEST,N]``."""
     bk.parse_booking_lines(lines, mode=mode).createOrReplaceTempView(table)
-    ranked = spark.sql(RANKING_SPARK_SQL.format(table=table)).checkpoint(eager=True)
+    counts = spark.sql(ROUTE_COUNTS_SPARK_SQL.format(table=table)).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        ranked = spark.sql(RANKING_SPARK_SQL, counts=counts).checkpoint(eager=True)
+    finally:
+        counts.unpersist()
     write_ranking_text(bk.format_route_row(ranked), output, overwrite)
     return ranked
 
 
+AIRPORT_TRAFFIC_SPARK_SQL = """
+WITH routes AS (
+  SELECT departure_airport, destination_airport, count(*) AS n
+  FROM bookings GROUP BY departure_airport, destination_airport
+), ends AS (
+  SELECT inline(array(
+    named_struct('airport_code', departure_airport, 'departures', n, 'arrivals', 0L),
+    named_struct('airport_code', destination_airport, 'departures', 0L, 'arrivals', n)))
+  FROM routes
+), traffic AS (
+  SELECT airport_code, sum(departures) AS departures, sum(arrivals) AS arrivals
+  FROM ends GROUP BY airport_code
+), listed AS (
+  SELECT airport_code, min(city) AS city FROM airports GROUP BY airport_code
+)
+SELECT l.airport_code, l.city, coalesce(t.departures, 0L) AS departures,
+       coalesce(t.arrivals, 0L) AS arrivals
+FROM listed l LEFT JOIN traffic t ON t.airport_code = l.airport_code"""
+
+
+def airport_traffic_sql(spark: SparkSession, lines: DataFrame, airports: DataFrame) -> DataFrame:
+    """Bookings leaving and reaching every listed airport, through SQL.
+
+    Names two tables for this and later statements of the session: ``bookings``
+    (typed, well-formed lines) and ``airports``.
+    """
+    bk.parse_booking_lines(lines).createOrReplaceTempView("bookings")
+    airports.createOrReplaceTempView("airports")
+    return spark.sql(AIRPORT_TRAFFIC_SPARK_SQL)
+
+
 def write_booking_summaries(spark: SparkSession, lines: DataFrame,
                             airports: DataFrame, output: str,
                             mode: str = "drop") -> DataFrame:
@@ -201,6 +238,44 @@ def bookings_per_carrier_report(spark: SparkSession, data_dir: str) -> DataFrame
     return bk.carrier_counts(well_formed_bookings(spark, data_dir))
 
 
+def carrier_route_counts_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Well-formed bookings per carrier and directed route, over several airlines' feed."""
+    lines = tables.read_table(spark, data_dir, "airline_booking_lines")
+    return bk.carrier_route_counts(bk.parse_booking_lines(lines, keep=()))
+
+
+def booking_lead_time_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days between booking and departure per directed route."""
+    return bk.booking_lead_time(well_formed_bookings(spark, data_dir))
+
+
+def clean_booking_feed_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One typed record per distinct booking line, with its number of deliveries."""
+    return bk.clean_booking_feed(tables.booking_lines(spark, data_dir))
+
+
+def airport_traffic_sql_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Departing and arriving bookings of every listed airport."""
+    return airport_traffic_sql(spark, tables.booking_lines(spark, data_dir),
+                               tables.airports(spark, data_dir))
+
+
+def route_delay_exposure_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per booked route, its passengers and how many can expect a delay.
+
+    Both feeds are counted per route before they are joined.
+    """
+    booked = bk.passengers_per_route(well_formed_bookings(spark, data_dir))
+    flown = fl.delay_rates(
+        fl.eligible_flights(tables.flight_rows(spark, data_dir), ("origin", "dest")),
+        [F.col("origin").alias("departure_airport"), F.col("dest").alias("destination_airport")])
+    return booked.join(flown, ["departure_airport", "destination_airport"], "left").select(
+        "departure_airport", "destination_airport", "num_bookings", "passengers",
+        F.coalesce("flights", F.lit(0)).cast("bigint").alias("flights"),
+        F.coalesce("delayed", F.lit(0)).cast("bigint").alias("delayed"), "delay_rate",
+        (F.col("passengers") * F.col("delay_rate")).alias("expected_delayed_passengers"))
+
+
 def booking_summary_tables_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Writes the three booking summary tables; returns their row counts."""
     return write_booking_summaries(spark, tables.booking_lines(spark, data_dir),
@@ -323,3 +398,48 @@ PASSENGERS_PER_ROUTE_SQL = "WITH " + _GOOD_BOOKINGS + """
 SELECT f[7] AS departure_airport, f[8] AS destination_airport, count(*) AS num_bookings,
        CAST(sum(CAST(trim(f[11]) AS BIGINT)) AS BIGINT) AS passengers
 FROM good GROUP BY 1, 2"""
+
+CARRIER_ROUTE_COUNTS_SQL = "WITH " + _GOOD_BOOKINGS.replace("booking_lines", "airline_booking_lines") \
+    .replace("line_id, arrived_at, ", "") + """
+SELECT f[3] AS carrier_code, f[7] AS departure_airport, f[8] AS destination_airport,
+       count(*) AS num_bookings
+FROM good GROUP BY ALL"""
+
+BOOKING_LEAD_TIME_SQL = f"""
+WITH parsed AS ({PARSED_BOOKINGS_SQL}),
+lead AS (SELECT *, date_diff('day', CAST(booking_ts AS DATE), departure_date) AS days FROM parsed)
+SELECT departure_airport, destination_airport, count(*) AS num_bookings,
+       CAST(min(days) AS INTEGER) AS min_lead_days, avg(days) AS avg_lead_days,
+       CAST(max(days) AS INTEGER) AS max_lead_days
+FROM lead WHERE days IS NOT NULL GROUP BY ALL"""
+
+CLEAN_BOOKING_FEED_SQL = "WITH " + _GOOD_BOOKINGS + f""",
+kept AS (
+  SELECT value, f[1] AS id, count(*) AS times_received,
+         first(line_id ORDER BY arrived_at, line_id) AS line_id,
+         first(arrived_at ORDER BY arrived_at, line_id) AS arrived_at
+  FROM good GROUP BY value, f[1]
+)
+SELECT kept.line_id, arrived_at, times_received,
+       count(*) OVER (PARTITION BY id) > 1 AS shared_id, parsed.* EXCLUDE (line_id)
+FROM kept JOIN ({PARSED_BOOKINGS_SQL}) parsed USING (line_id)"""
+
+AIRPORT_TRAFFIC_SQL = "WITH " + _GOOD_BOOKINGS + "," + _CITIES + """
+SELECT airport_code, city,
+       (SELECT count(*) FROM good WHERE f[7] = airport_code) AS departures,
+       (SELECT count(*) FROM good WHERE f[8] = airport_code) AS arrivals
+FROM cities"""
+
+ROUTE_DELAY_EXPOSURE_SQL = "WITH " + _GOOD_BOOKINGS + "," + ELIGIBLE_CTE + """,
+booked AS (
+  SELECT f[7] AS departure_airport, f[8] AS destination_airport, count(*) AS num_bookings,
+         CAST(sum(TRY_CAST(trim(f[11]) AS INTEGER)) AS BIGINT) AS passengers
+  FROM good GROUP BY ALL
+), flown AS (
+  SELECT origin, dest, count(*) AS flights, count(*) FILTER (label = 1.0) AS delayed
+  FROM eligible GROUP BY ALL
+)
+SELECT departure_airport, destination_airport, num_bookings, passengers,
+       coalesce(flights, 0) AS flights, coalesce(delayed, 0) AS delayed,
+       delayed / flights AS delay_rate, passengers * (delayed / flights) AS expected_delayed_passengers
+FROM booked LEFT JOIN flown ON origin = departure_airport AND dest = destination_airport"""

@@ -7,6 +7,8 @@ together, so scoring never refits anything.
 
 from __future__ import annotations
 
+import hashlib
+import uuid
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -24,7 +26,7 @@ from contrail.operators.splits import split_name, split_thresholds
 from contrail.operators.svm import predict, train_linear_svm, train_linear_svm_by_group
 from contrail.plans.flights import ELIGIBLE_CTE
 from contrail.schemas import FEATURES
-from contrail.session import fresh_folder
+from contrail.session import fresh_folder, lasting_folder
 from contrail.sources import tables
 
 Z_FEATURES = tuple(f"z_{name}" for name in FEATURES)
@@ -196,14 +198,12 @@ def train_random_split_model(spark: SparkSession, rows: DataFrame, model_path: s
 def delay_model_random_split_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Random-split model job; saves the model and the metrics line.
 
-    The saved model is remembered for this input, so later scoring jobs in the
-    same process load it instead of training again.
+    Every call trains. Scoring jobs over the same input, also those of later
+    sessions, load the newest model saved here.
     """
-    out = fresh_folder(spark, "delay-model")
-    result = train_random_split_model(spark, tables.flight_rows(spark, data_dir),
-                                      f"{out}/model", f"{out}/metrics")
-    _TRAINED[_model_key(spark, data_dir, SplitSettings(), TrainingSettings())] = f"{out}/model"
-    return result
+    out = f"{_models_folder(spark, data_dir, SplitSettings(), TrainingSettings())}/{uuid.uuid4().hex}"
+    return train_random_split_model(spark, tables.flight_rows(spark, data_dir),
+                                    f"{out}/model", f"{out}/metrics")
 
 
 def delay_model_legacy_mode_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -271,30 +271,28 @@ def holdout_metrics_by_origin_report(spark: SparkSession, data_dir: str) -> Data
 # -- scoring with a saved model -----------------------------------------------
 
 
-# Models already trained in this process, by input table identity and settings.
-# Training is deterministic (hash split, full-batch steps), so jobs that only
-# score with "the saved model" reuse one training run instead of repeating it.
-_TRAINED: dict[tuple, str] = {}
-
-
 def _table_identity(spark: SparkSession, data_dir: str) -> tuple:
     """Number, total size and newest modification time of the flight table's files."""
     return tuple(spark.read.format("binaryFile").load(tables.table_path(data_dir, "flight_rows")).agg(
         F.count(F.lit(1)), F.sum("length"), F.max("modificationTime").cast("string")).first())
 
 
-def _model_key(spark: SparkSession, data_dir: str, split: SplitSettings,
-               settings: TrainingSettings) -> tuple:
-    return (data_dir, _table_identity(spark, data_dir), split, settings,
-            spark.sparkContext.getCheckpointDir())
+def _models_folder(spark: SparkSession, data_dir: str, split: SplitSettings,
+                   settings: TrainingSettings) -> str:
+    """Where the models trained on this input with these settings are kept."""
+    key = repr((data_dir, _table_identity(spark, data_dir), split, settings))
+    return lasting_folder(spark, f"delay-models/{hashlib.sha256(key.encode()).hexdigest()[:16]}")
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def _newest_model(spark: SparkSession, folder: str) -> str | None:
     try:
-        DelayModel.load(spark, path)
-        return True
-    except AnalysisException:
-        return False
+        newest = (spark.read.format("binaryFile").load(f"{folder}/*/model/part-*")
+                  .select("path").orderBy(F.desc("modificationTime")).first())
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+    return newest["path"].rsplit("/", 1)[0] if newest else None
 
 
 def trained_model_path(spark: SparkSession, data_dir: str,
@@ -302,17 +300,16 @@ def trained_model_path(spark: SparkSession, data_dir: str,
                        settings: TrainingSettings = TrainingSettings()) -> str:
     """Folder of the random-split model trained on ``data_dir``'s flights.
 
-    Trains and saves it the first time; later calls in the same process with
-    the same input files and settings return the saved model's folder.
+    Trains and saves it if the shared folder holds none for the same input files
+    and settings; otherwise the newest saved model is taken.
     """
-    key = _model_key(spark, data_dir, split, settings)
-    path = _TRAINED.get(key)
-    if path is None or not _exists(spark, path):
-        out = fresh_folder(spark, "delay-model")
+    folder = _models_folder(spark, data_dir, split, settings)
+    path = _newest_model(spark, folder)
+    if path is None:
+        out = f"{folder}/{uuid.uuid4().hex}"
         train_random_split_model(spark, tables.flight_rows(spark, data_dir), f"{out}/model",
                                  f"{out}/metrics", split, settings, show_preview=False)
         path = f"{out}/model"
-        _TRAINED[key] = path
     return path
 
 
@@ -449,7 +446,7 @@ FROM (SELECT {_RESULT} FROM scored)"""
 
 
 def _split_case(seed: int = 11, weights=(0.6, 0.4)) -> str:
-    threshold = split_thresholds(weights)[0]
+    threshold = format(split_thresholds(weights)[0], "08x")
     return (f"CASE WHEN substr(md5('{seed}:' || CAST(line_id AS VARCHAR)), 1, 8) < "
             f"'{threshold}' THEN 'train' ELSE 'test' END")
 

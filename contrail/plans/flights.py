@@ -102,6 +102,16 @@ def carrier_delay_rates_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return fl.delay_rates(eligible(spark, data_dir, ("unique_carrier",)), ["unique_carrier"])
 
 
+def daily_delay_trend_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delay rate of each origin's flight dates and of the week up to each date."""
+    return fl.daily_delay_trend(eligible(spark, data_dir, ("origin",)))
+
+
+def delay_cause_minutes_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delay minutes per origin and cause."""
+    return fl.delay_cause_minutes(tables.flight_rows(spark, data_dir))
+
+
 # -- statements of the results (DuckDB SQL over the same tables) -------------------
 
 
@@ -233,3 +243,22 @@ DELAY_RATE_BY_HOLIDAY_DISTANCE_SQL = _rate_sql(
 DELAY_RATE_BY_WEEKDAY_SQL = _rate_sql("CAST(day_of_week AS INTEGER) AS day_of_week", "1")
 ROUTE_DELAY_RATES_SQL = _rate_sql("origin, dest", "origin, dest")
 CARRIER_DELAY_RATES_SQL = _rate_sql("unique_carrier", "unique_carrier")
+
+DAILY_DELAY_TREND_SQL = "WITH " + ELIGIBLE_CTE + """,
+daily AS (
+  SELECT origin, make_date(year, CAST(month AS INTEGER), CAST(day_of_month AS INTEGER)) AS d,
+         count(*) AS flights, count(*) FILTER (label = 1.0) AS delayed
+  FROM eligible GROUP BY ALL
+)
+SELECT a.origin, strftime(a.d, '%Y%m%d') AS date_key, a.flights, a.delayed,
+       a.delayed / a.flights AS delay_rate, CAST(sum(b.flights) AS BIGINT) AS flights_7d,
+       sum(b.delayed) / sum(b.flights) AS delay_rate_7d
+FROM daily a JOIN daily b ON a.origin IS NOT DISTINCT FROM b.origin AND b.d BETWEEN a.d - 6 AND a.d
+GROUP BY ALL"""
+
+DELAY_CAUSE_MINUTES_SQL = "WITH causes AS (" + " UNION ALL ".join(
+    f"SELECT origin, '{cause}' AS cause, {_int(cause + '_delay')} AS m "
+    "FROM flight_rows WHERE year IS DISTINCT FROM 'Year'" for cause in fl.DELAY_CAUSES) + """),
+sums AS (SELECT origin, cause, count(*) AS flights, CAST(sum(m) AS BIGINT) AS minutes
+         FROM causes WHERE m > 0 GROUP BY ALL)
+SELECT *, minutes / sum(minutes) OVER (PARTITION BY origin) AS share FROM sums"""

@@ -79,6 +79,15 @@ def checkpoint_root(spark: SparkSession) -> str:
         "executors (for example on HDFS or an object store)")
 
 
+def lasting_folder(spark: SparkSession, name: str) -> str:
+    """A folder that every session with the same ``spark.checkpoint.dir`` shares.
+
+    Spark gives each session a checkpoint folder of its own below that setting;
+    this one lies beside them, so a later session finds what is kept there.
+    """
+    return f"{checkpoint_root(spark).rstrip('/').rsplit('/', 1)[0]}/{name}"
+
+
 def fresh_folder(spark: SparkSession, name: str) -> str:
     """A new, unused folder path below the checkpoint root for one job run."""
     return f"{checkpoint_root(spark).rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"

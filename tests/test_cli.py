@@ -10,6 +10,8 @@ import bz2
 import os
 import random
 
+import pytest
+
 from contrail.cli import main
 from contrail.schemas import FLIGHT_FIELDS
 
@@ -23,10 +25,13 @@ def test_rank_routes_from_text_files(spark, scratch):
                 f.write(f"{i},20230611-074512,QX,9020,55301,CHILD,{dep},{dest},20230702,"
                         f"20230716,1,99\n")
         f.write("short,line\n")
-    assert main(["rank-routes", src, os.path.join(scratch, "out")]) == 0
+    with pytest.raises(Exception, match="field_count"):
+        main(["rank-routes", src, os.path.join(scratch, "failed")])
+    assert main(["rank-routes", src, os.path.join(scratch, "out"), "--mode", "drop"]) == 0
     assert [r.value for r in spark.read.text(os.path.join(scratch, "out")).collect()] == [
         "((OSL,KEF),3)", "((BRU,SXB),2)", "((TLL,RIX),2)"]
-    assert main(["rank-routes", src, os.path.join(scratch, "sql"), "--sql"]) == 0
+    assert main(["rank-routes", src, os.path.join(scratch, "sql"), "--sql",
+                 "--mode", "drop"]) == 0
     assert spark.read.text(os.path.join(scratch, "sql")).first().value == "[OSL,KEF,3]"
 
 
@@ -60,8 +65,8 @@ def test_train_and_holdout_jobs_from_csv(spark, scratch):
     assert spark.read.parquet(model).count() == 6
     assert main(["holdout-delay-model", src, "--origin", "ORD"]) == 0
     predictions = os.path.join(scratch, "predictions")
-    assert main(["score-stream", src, model, predictions, "--once",
-                 "--checkpoint", os.path.join(scratch, "cp")]) == 0
+    for _ in range(2):  # the second start finds nothing new
+        assert main(["score-stream", src, model, predictions, "--once"]) == 0
     lines = [r.value for r in spark.read.text(os.path.join(predictions, "lines")).collect()]
     assert len(lines) == 250
     assert all(":prediction for delay= " in line for line in lines)
@@ -89,3 +94,18 @@ def test_route_and_token_streams_over_a_watched_folder(spark, scratch):
                  "--checkpoint", os.path.join(scratch, "cp2")]) == 0
     counts = {r.token: r.n for r in sb.read_token_counts(spark, tokens).collect()}
     assert counts["OSL"] == 2 and counts["not a booking"] == 1
+
+
+def test_streams_started_again_count_every_line_once(spark, scratch):
+    from contrail.streaming import bookings as sb
+    watched = os.path.join(scratch, "feed")
+    os.makedirs(watched)
+    line = "1,20230611-074512,QX,9020,55301,CHILD,OSL,KEF,20230702,20230716,1,99\n"
+    routes, tokens = os.path.join(scratch, "routes"), os.path.join(scratch, "tokens")
+    for start in range(2):
+        with open(os.path.join(watched, f"feed-{start}.txt"), "w") as f:
+            f.write(line)
+        assert main(["route-stream", "--watch", watched, "--once", "--output", routes]) == 0
+        assert main(["token-stream", "--watch", watched, "--once", "--output", tokens]) == 0
+    assert sum(r.num_bookings for r in sb.read_route_counts(spark, routes).collect()) == 2
+    assert sum(r.n for r in sb.read_token_counts(spark, tokens).collect() if r.token == "OSL") == 2

@@ -161,3 +161,21 @@ def test_grouped_svm_matches_one_model_per_group(spark):
     for key, (x, labels) in parts.items():
         assert np.allclose(got[key], numpy_svm(x, labels, iterations=5), atol=1e-9)
     assert got["same"] == [0.0, 0.0, 0.0]
+
+
+def test_split_without_test_share_keeps_every_row_for_training(spark):
+    from contrail.operators.splits import split_name
+    rows = spark.range(1000).select(split_name(F.col("id"), 11, (1.0, 0.0), ("train", "test")).alias("s"))
+    assert rows.where("s = 'train'").count() == 1000
+
+
+def test_saved_model_is_found_below_the_shared_folder(spark, small_dir, monkeypatch):
+    from contrail.plans import delay_model as dm
+    path = dm.trained_model_path(spark, small_dir)
+
+    def no_training(*args, **kwargs):
+        raise AssertionError("trained again")
+
+    monkeypatch.setattr(dm, "train_random_split_model", no_training)
+    assert dm.trained_model_path(spark, small_dir) == path
+    assert not path.removeprefix("file:").startswith(spark.sparkContext.getCheckpointDir().removeprefix("file:"))
