@@ -7,7 +7,7 @@ from decimal import Decimal
 
 import duckdb
 
-TABLES = ("airports", "booking_lines", "flight_rows", "prediction_log")
+TABLES = ("airline_booking_lines", "airports", "booking_lines", "flight_rows", "prediction_log")
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
