@@ -19,6 +19,9 @@ counted fragment by fragment and summed per pair:
 4. Pairs that still lie in different classes, and share enough of the leading
    fragment, are all compared.
 
+A comparison counts two fragments first; most pairs that merely share a passage
+end there.
+
 Which n-grams are taken for common only affects speed, never the result.
 
 Null and empty texts have empty sets and no links. Documents are told apart by
@@ -41,6 +44,7 @@ from contrail.llm.words import Words, mixed, words
 SHINGLE = 5
 PERCENT = 75
 FRAGMENT_BITS = 3
+EARLY_FRAGMENTS = 2
 MOST_COMMON = 2**17
 ROUNDS = 2
 
@@ -133,27 +137,55 @@ def _leading_fragments(common: np.ndarray):
 
 
 def _segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Rows ``(id, fragment, grams)``: each set cut at fixed n-gram hashes."""
+    """Rows ``(id, n, total, fragment, grams)``: each set cut at fixed n-gram
+    hashes. Size and total tell apart the texts of rows that share an id."""
     borders = (np.arange(1, 2**FRAGMENT_BITS, dtype=np.uint64) << np.uint64(64 - FRAGMENT_BITS))
     for batch in batches:
         for block in words(batch.column(1)):
-            parts, row = [], []
+            parts, row, n, total = [], [], [], []
             for i, s in enumerate(_sets(block)):
                 parts += np.split(s, np.searchsorted(s, borders))
                 row += [i + block.first] * 2**FRAGMENT_BITS
-            yield _lists(batch.column(0).take(pa.array(row, pa.int64())), parts,
+                n += [len(s)] * 2**FRAGMENT_BITS
+                total += [s.sum(dtype=np.uint64)] * 2**FRAGMENT_BITS
+            yield _lists(batch.column(0).take(pa.array(row, pa.int64())), parts, pa.array(n, pa.int64()),
+                         pa.array(np.array(total, np.uint64).view(np.int64)),
                          pa.array(np.arange(len(parts), dtype=np.int32) % 2**FRAGMENT_BITS),
-                         names=["id", "fragment", "grams"])
+                         names=["id", "n", "total", "fragment", "grams"])
+
+
+def _overlaps(pairs: DataFrame, segments: DataFrame, fragments: range) -> DataFrame:
+    """What each of ``pairs`` (``a``, ``b``) shares in some fragments, and the
+    n-grams each side has there. While pairs are few, the planner sends them to
+    the segments, and only segments that some pair needs are shuffled."""
+    segments = segments.where(F.col("fragment").between(fragments[0], fragments[-1]))
+    left = segments.select(F.col("id").alias("a"), F.struct("n", "total").alias("text_a"), "fragment",
+                           F.col("grams").alias("_a"))
+    right = segments.join(pairs.select(F.col("b").alias("id")), "id", "left_semi").select(
+        F.col("id").alias("b"), F.struct("n", "total").alias("text_b"), "fragment", F.col("grams").alias("_b"))
+    # A repeated row brings all its fragments again, so sums are divided by the repeats.
+    once = F.lit(len(fragments)) / F.count(F.lit(1))
+    return (pairs.join(left, "a").join(right, ["b", "fragment"])
+            .select("a", "b", "text_a", "text_b", F.size(F.array_intersect("_a", "_b")).alias("shared"),
+                    F.size("_a").alias("seen_a"), F.size("_b").alias("seen_b"))
+            .groupBy("a", "b", "text_a", "text_b")
+            .agg(*[F.round(F.sum(c) * once).cast("long").alias(c) for c in ("shared", "seen_a", "seen_b")]))
+
+
+def _enough(shared: Column) -> Column:
+    return 100 * shared >= PERCENT * (F.col("text_a.n") + F.col("text_b.n") - shared)
 
 
 def _linked(pairs: DataFrame, segments: DataFrame) -> DataFrame:
-    """Those of ``pairs`` (``a``, ``b``, ``n_a``, ``n_b``) that are linked."""
-    left = segments.select(F.col("id").alias("a"), "fragment", F.col("grams").alias("_a"))
-    right = segments.select(F.col("id").alias("b"), "fragment", F.col("grams").alias("_b"))
-    shared = (pairs.join(left, "a").join(right, ["b", "fragment"])
-              .select("a", "b", "n_a", "n_b", F.size(F.array_intersect("_a", "_b")).alias("shared"))
-              .groupBy("a", "b", "n_a", "n_b").agg(F.sum("shared").alias("shared")))
-    return shared.where(100 * F.col("shared") >= PERCENT * (F.col("n_a") + F.col("n_b") - F.col("shared")))
+    """Those of ``pairs`` that are linked. The first fragments rule out pairs that
+    would not be linked even if they shared all that the other fragments can hold."""
+    pairs = stored(pairs.select("a", "b").distinct(), "pairs")
+    first = _overlaps(pairs, segments, range(EARLY_FRAGMENTS))
+    unseen = F.least(F.col("text_a.n") - F.col("seen_a"), F.col("text_b.n") - F.col("seen_b"))
+    first = stored(first.where(_enough(F.col("shared") + unseen)), "open-pairs")
+    others = _overlaps(first.select("a", "b").distinct(), segments, range(EARLY_FRAGMENTS, 2**FRAGMENT_BITS))
+    return (first.unionByName(others).groupBy("a", "b", "text_a", "text_b").agg(F.sum("shared").alias("shared"))
+            .where(_enough(F.col("shared"))))
 
 
 def _similar_size(a: Column, b: Column) -> Column:
@@ -194,7 +226,7 @@ def similar_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     possible = stored(possible, "possible-ids")
     postings = stored(postings.join(possible, "id", "left_semi"), "postings")
     segments = stored(docs.join(possible, "id", "left_semi")
-                      .mapInArrow(_segments, f"id {kind}, fragment int, grams array<long>"), "segments")
+                      .mapInArrow(_segments, f"id {kind}, n long, total long, fragment int, grams array<long>"), "segments")
 
     links = copies.select(F.col("id").alias("a"), F.col("first").alias("b"))
     components = copies.select("id", F.col("first").alias("component"))

@@ -16,10 +16,13 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     """Write a table to the shared work folder and read it back.
 
     This cuts the lineage, survives lost executors and gives the planner the
-    table's true size, from which it picks broadcast or shuffle joins.
+    table's true size, from which it picks broadcast or shuffle joins. The shuffle
+    files behind the table are of no more use then, but Spark deletes them only once
+    the driver's JVM has collected their owners, so it is asked to do that now.
     """
     path = fresh_folder(df.sparkSession, name)
     df.write.parquet(path)
+    df.sparkSession.sparkContext._jvm.System.gc()
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -74,6 +74,14 @@ def test_similarity_matches_all_pairs(docs, rows, empty):
     assert similarity.similar_documents(empty).count() == 0
 
 
+def test_repeated_rows_do_not_count_as_more_overlap(spark):
+    whole = [f"w{i}" for i in range(100)]
+    half = whole[:70] + [f"v{i}" for i in range(30)]  # 66 of 126 n-grams in common
+    twice = spark.createDataFrame([(1, " ".join(whole)), (2, " ".join(half))] * 2, "doc_id long, text string")
+    result = {r["id"]: (r["n_shingles"], r["component_id"]) for r in similarity.similar_documents(twice).collect()}
+    assert result == {1: (96, 1), 2: (96, 2)}
+
+
 def test_contamination_matches_word_windows(spark, docs, rows, empty):
     long_text = next(t for _, t, *_ in rows if t and len(spaced(t)) == 400)
     items = [(1, " ".join(long_text.split(" ")[30:55])), (2, "ONE"), (3, None), (4, "..."), (None, "one"), (2, "one")]
