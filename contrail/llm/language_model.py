@@ -8,9 +8,13 @@ multiplied by the word's smoothed share of the class in the corpus, so every tex
 has a proper probability, unseen words included.
 
 Counts cover all training documents and stay distributed: tasks hold the
-``KNOWN`` most frequent words, and the counts of all rarer ones are joined. The
-network's weights are fitted on at most ``FITTED`` training documents, the ones
-whose seeded id hashes are lowest.
+``KNOWN`` most frequent words, and the counts of all rarer ones are joined.
+
+The network learns from all training documents too, ``PASSES`` times. In each pass
+every task trains a network of its own on its documents, and the weights are then
+averaged by the tokens behind them. Averages only make sense between networks that
+use their states alike, so all begin with the weights of one small network, fitted
+on the ``FITTED`` documents whose seeded id hashes are lowest.
 
 A text's tokens are its words and one end. Null and empty texts are just an end.
 Without training documents all counts are 0 and every token is unseen. Repeated
@@ -33,6 +37,8 @@ from contrail.llm.words import Words, words
 
 KNOWN = 2**17
 FITTED = 1000
+PASSES = 2
+MEANS = 16
 MEMBER_CLASSES = 64
 ENDINGS = 32
 HIDDEN = 12
@@ -86,30 +92,74 @@ class Vocabulary:
         return np.where(known, self.n[at], -1), np.where(symbol < 0, MEMBER_CLASSES * MEMBERS + endings, symbol)
 
 
-def _fit(vocabulary: Vocabulary, symbol_counts: np.ndarray, passes: int = 2):
-    """Fit the network on the rows of one task; emit its pickled weights."""
+def _network(symbol_counts: np.ndarray, weights: bytes | None) -> Network:
+    """A new network, or one with the given weights."""
+    net = Network(symbol_counts, MEMBER_CLASSES, MEMBER_CLASSES + ENDINGS, HIDDEN)
+    if weights:
+        values, at = np.frombuffer(weights, np.float32), 0
+        for k in sorted(net.weights):
+            shape, size = net.weights[k].shape, net.weights[k].size
+            net.weights[k] = values[at: at + size].reshape(shape).copy()
+            at += size
+    return net
+
+
+def _fit(vocabulary: Vocabulary, symbol_counts: np.ndarray, weights: bytes | None = None, passes: int = 1):
+    """Train a network on the texts of one task; emit ``(n, weights)``, where
+    ``n`` is the number of tokens."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        net = Network(symbol_counts, MEMBER_CLASSES, MEMBER_CLASSES + ENDINGS, HIDDEN)
-        texts = [t for batch in batches for t in batch.column(1).to_pylist()]
-        for _ in range(passes):
-            for begin in range(0, len(texts), 200):
-                for block in words(pa.array(texts[begin: begin + 200], pa.string())):
-                    hashes, endings, offsets = _tokens(block)
-                    net.learn(vocabulary.find(hashes, endings)[1], offsets)
-        names = sorted(net.weights)
-        yield pa.RecordBatch.from_arrays([pa.array(names), pa.array([net.weights[k].tobytes() for k in names])],
-                                         ["name", "weights"])
+        net, n = _network(symbol_counts, weights), 0
+        for batch in batches:
+            blocks = [_tokens(block) for block in words(batch.column(0))]
+            if not blocks:
+                continue
+            symbols = np.concatenate([vocabulary.find(hashes, endings)[1] for hashes, endings, _ in blocks])
+            offsets = np.append(0, np.cumsum(np.concatenate([np.diff(offsets) for *_, offsets in blocks])))
+            for _ in range(passes):
+                net.learn(symbols, offsets)
+            n += len(symbols)
+        if n:
+            yield _weights_row(n, np.concatenate([net.weights[k].ravel() for k in sorted(net.weights)]))
     return run
 
 
-def _scored(vocabulary: Vocabulary, symbol_counts: np.ndarray, weights: dict[str, bytes],
-            rest: np.ndarray):
+def _weights_row(n: int, weights: np.ndarray) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array([n]), pa.array([weights.astype(np.float32).tobytes()])], ["n", "weights"])
+
+
+def _mean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The weights of several networks, averaged by the tokens they learned from."""
+    n, total = 0, 0.0
+    for batch in batches:
+        for own, weights in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+            n, total = n + own, total + own * np.frombuffer(weights, np.float32).astype(float)
+    if n:
+        yield _weights_row(n, total / n)
+
+
+def _trained(learned: DataFrame, vocabulary: Vocabulary, symbol_counts: np.ndarray, seed: int) -> bytes | None:
+    """The network's weights after all passes; none without training documents."""
+    schema = "n long, weights binary"
+    order = seeded_hash(seed, F.col("id"))
+    chosen = learned.select("id").orderBy(order, "id").limit(FITTED)
+    sample = (learned.join(F.broadcast(chosen), "id", "left_semi").select("id", "text").repartition(1)
+              .sortWithinPartitions(order, "id").select("text"))
+    first = sample.mapInArrow(_fit(vocabulary, symbol_counts, passes=PASSES), schema).first()
+    weights = bytes(first["weights"]) if first else None
+    for _ in range(PASSES):
+        # Tasks average most of the weights, so the driver sees a few networks at any size.
+        means = (learned.select("text").mapInArrow(_fit(vocabulary, symbol_counts, weights), schema)
+                 .repartition(MEANS).mapInArrow(_mean, schema).toArrow())
+        for mean in _mean(means.to_batches()):
+            weights = mean.column(1)[0].as_py()
+    return weights
+
+
+def _scored(vocabulary: Vocabulary, symbol_counts: np.ndarray, weights: bytes | None, rest: np.ndarray):
     """Per text: tokens, known ones, the network's log chance, the sums of log
     counts over known words, and the words whose counts must be joined."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        net = Network(symbol_counts, MEMBER_CLASSES, MEMBER_CLASSES + ENDINGS, HIDDEN)
-        if weights:  # else there was nothing to learn from, and the corpus counts decide
-            net.weights = {k: np.frombuffer(weights[k], np.float32).reshape(v.shape) for k, v in net.weights.items()}
+        net = _network(symbol_counts, weights)  # without weights, the corpus counts decide
         for batch in batches:
             rows = []
             for block in words(batch.column(1)):
@@ -165,11 +215,7 @@ def language_scores(docs: DataFrame, training: Column, doc_id: str = "doc_id", t
     symbol_counts[: len(own)] = own["n"]
     symbol_counts[MEMBER_CLASSES * MEMBERS:] = tokens
 
-    order = seeded_hash(seed, F.col("id"))
-    chosen = learned.select("id").orderBy(order, "id").limit(FITTED)
-    sample = learned.join(F.broadcast(chosen), "id", "left_semi").select("id", "text").repartition(1).sortWithinPartitions(order, "id")
-    weights = {r["name"]: bytes(r["weights"]) for r in sample.mapInArrow(
-        _fit(vocabulary, symbol_counts), "name string, weights binary").collect()}
+    weights = _trained(learned, vocabulary, symbol_counts, seed)
 
     kind = docs.schema["id"].dataType.simpleString()
     texts = stored(docs.mapInArrow(_scored(vocabulary, symbol_counts, weights, rest),

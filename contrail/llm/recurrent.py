@@ -5,33 +5,28 @@ its class, then, for frequent words, the member of the class. Both are softmax
 outputs over the recurrent state. Other words belong to classes whose members are
 told apart by corpus counts, outside the network.
 
-Texts run side by side, longest first, so a step is a few matrix products over
-all texts that have not ended. The state is carried through to a text's end.
+Texts are dealt to lanes of about equal length that run side by side, so a step is
+a few matrix products over all lanes. Only the state goes from step to step; what
+is predicted from it is worked out for many steps at once. The state is carried
+through to a text's end, and each text begins afresh.
 """
 
 from __future__ import annotations
 
+import heapq
+from collections.abc import Iterator
+
 import numpy as np
 
 MEMBERS = 16
-
-
-def _sigmoid(x: np.ndarray) -> np.ndarray:
-    return 1 / (1 + np.exp(-x))
+LANES = 512
 
 
 def _log_softmax(x: np.ndarray) -> np.ndarray:
-    x = x - x.max(1, keepdims=True)
-    return x - np.log(np.exp(x).sum(1, keepdims=True))
-
-
-def _add_rows(to: np.ndarray, at: np.ndarray, rows: np.ndarray) -> None:
-    """Add each of ``rows`` to the row of ``to`` that ``at`` names."""
-    if len(at):
-        order = np.argsort(at, kind="stable")
-        at = at[order]
-        first = np.flatnonzero(np.append(True, at[1:] != at[:-1]))
-        to[at[first]] += np.add.reduceat(rows[order], first)
+    """Over the first axis, in place."""
+    x -= x.max(0)
+    x -= np.log(np.exp(x).sum(0))
+    return x
 
 
 class Network:
@@ -41,7 +36,7 @@ class Network:
     def __init__(self, counts: np.ndarray, member_classes: int, classes: int, hidden: int = 16, seed: int = 1):
         draw = np.random.default_rng(seed)
         self.member_classes, self.hidden = member_classes, hidden
-        symbols = member_classes * MEMBERS + classes - member_classes
+        self.begin = symbols = member_classes * MEMBERS + classes - member_classes
         members = counts[: member_classes * MEMBERS].reshape(member_classes, MEMBERS) + 0.1
         by_class = np.append(members.sum(1), counts[member_classes * MEMBERS:] + 1.0)
         self.weights = {
@@ -59,105 +54,125 @@ class Network:
         return (np.where(inner, symbols // MEMBERS, symbols - self.member_classes * (MEMBERS - 1)),
                 np.where(inner, symbols % MEMBERS, -1))
 
-    def _step(self, state: np.ndarray, read: np.ndarray) -> tuple[np.ndarray, tuple]:
-        w, h = self.weights, self.hidden
-        x, s = w["input"][read], state @ w["state"]
-        gates = _sigmoid(x[:, : 2 * h] + s[:, : 2 * h])
-        update, reset = gates[:, :h], gates[:, h:]
-        new = np.tanh(x[:, 2 * h:] + reset * s[:, 2 * h:])
-        return state + update * (new - state), (state, read, update, reset, new, s[:, 2 * h:])
-
-    def _predict(self, state: np.ndarray, symbols: np.ndarray) -> tuple[np.ndarray, tuple]:
-        w = self.weights
-        cls, place = self.classes_of(symbols)
-        rows = np.arange(len(symbols))
-        outer = _log_softmax(state @ w["class"] + w["class_bias"])
-        total = outer[rows, cls]
-        inner = np.flatnonzero(place >= 0)
-        own = cls[inner]
-        members = _log_softmax(np.matmul(w["member"][own], state[inner, :, None])[:, :, 0] + w["member_bias"][own])
-        total[inner] += members[np.arange(len(inner)), place[inner]]
-        return total, (outer, cls, inner, members, place)
-
-    def _log_chance(self, state: np.ndarray, symbols: np.ndarray) -> np.ndarray:
-        """What ``_predict`` returns first, without the parts that only learning
-        needs. The logits are small, so exponentials need no shift."""
-        w = self.weights
+    def _windows(self, symbols: np.ndarray, offsets: np.ndarray, window: int = 16) -> Iterator[tuple]:
+        """All texts, ``window`` steps of every lane at a time: where each step's
+        symbols begin in the window, what is read before each, and their positions."""
+        sizes = np.diff(offsets)
+        lanes = [(0, i, []) for i in range(min(max(len(sizes) // 8, 32), LANES))]
+        for text in np.argsort(-sizes, kind="stable").tolist():  # the next one goes to the shortest lane
+            length, i, texts = lanes[0]
+            texts.append(text)
+            heapq.heapreplace(lanes, (length + int(sizes[text]), i, texts))
+        lanes.sort(key=lambda lane: -lane[0])
+        texts = np.array([t for lane in lanes for t in lane[2]], np.int64)
+        path = np.arange(len(symbols)) + np.repeat(offsets[texts] - (np.cumsum(sizes[texts]) - sizes[texts]), sizes[texts])
+        before = np.append(0, symbols)[:-1]
+        before[offsets[:-1][sizes > 0]] = self.begin
+        left = -np.array([lane[0] for lane in lanes])
+        starts = np.cumsum(-left) + left
+        for begin in range(0, -left[0], window):
+            steps = np.arange(begin, min(begin + window, -left[0]))
+            active = np.searchsorted(left, -steps, "left")
+            at = path[np.concatenate([starts[:n] + t for n, t in zip(active, steps)])]
+            yield np.append(0, np.cumsum(active)), before[at], at
+
+    def _states(self, state: np.ndarray, cuts: np.ndarray, read: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The state before and after every symbol, the gates with the proposed
+        state, and what the old state adds to the latter; a column per symbol."""
+        h, turn = self.hidden, np.ascontiguousarray(self.weights["state"].T)
+        gates = np.ascontiguousarray(self.weights["input"][read].T)
+        goes_on = (read != self.begin).astype(np.float32)
+        before, after, turned = (np.empty((h, len(read)), np.float32) for _ in range(3))
+        for a, b in zip(cuts[:-1], cuts[1:]):
+            state = before[:, a:b] = state[:, : b - a] * goes_on[a:b]
+            s, both, new = turn @ state, gates[: 2 * h, a:b], gates[2 * h:, a:b]
+            both += s[: 2 * h]
+            both *= 0.5  # the logistic function, by way of tanh
+            np.tanh(both, out=both)
+            both *= 0.5
+            both += 0.5
+            turned[:, a:b] = s[2 * h:]
+            new += both[h:] * s[2 * h:]
+            np.tanh(new, out=new)
+            state = after[:, a:b] = state + both[:h] * (new - state)
+        return before, after, gates, turned
+
+    def _members(self, states: np.ndarray, symbols: np.ndarray) -> tuple[np.ndarray, ...]:
+        """For symbols that are members, class by class: their columns, the states
+        there, their places, where each class begins, and the members' log chances."""
         cls, place = self.classes_of(symbols)
-        outer = state @ w["class"]
-        outer += w["class_bias"]
-        total = outer[np.arange(len(symbols)), cls]
-        np.exp(outer, out=outer)
-        total -= np.log(outer @ np.ones(outer.shape[1], outer.dtype))
-        inner = np.flatnonzero(place >= 0)
-        own = cls[inner]
-        members = np.matmul(w["member"][own], state[inner, :, None])[:, :, 0]
-        members += w["member_bias"][own]
-        total[inner] += members[np.arange(len(inner)), place[inner]]
-        np.exp(members, out=members)
-        total[inner] -= np.log(members @ np.ones(MEMBERS, members.dtype))
-        return total
+        order = np.argsort(np.where(place < 0, self.member_classes, cls).astype(np.int16), kind="stable")
+        cuts = np.searchsorted(cls[order[: int((place >= 0).sum())]], np.arange(self.member_classes + 1))
+        order = order[: cuts[-1]]
+        own, logits = states[:, order], np.empty((MEMBERS, len(order)), np.float32)
+        for c in np.flatnonzero(np.diff(cuts)):
+            a, b = cuts[c], cuts[c + 1]
+            logits[:, a:b] = self.weights["member"][c] @ own[:, a:b] + self.weights["member_bias"][c][:, None]
+        return order, own, place[order], cuts, _log_softmax(logits)
+
+    def _classes(self, states: np.ndarray) -> np.ndarray:
+        return _log_softmax(self.weights["class"].T @ states + self.weights["class_bias"][:, None])
 
     def score(self, symbols: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """Natural-log probability of every text's symbols."""
-        sizes = np.diff(offsets)
-        order = np.argsort(-sizes, kind="stable")
-        starts, left = offsets[:-1][order], -sizes[order]
-        state = np.zeros((len(order), self.hidden), np.float32)
-        read = np.full(len(order), len(self.weights["input"]) - 1)
-        total = np.zeros(len(order))
-        for t in range(int(sizes.max(initial=0))):
-            active = int(np.searchsorted(left, -t, "left"))
-            state, read = state[:active], read[:active]
-            state, _ = self._step(state, read)
-            read = symbols[starts[:active] + t]
-            total[:active] += self._log_chance(state, read)
-        result = np.empty(len(order))
-        result[order] = total
-        return result
-
-    def learn(self, symbols: np.ndarray, offsets: np.ndarray, rate: float = 0.01, window: int = 16) -> None:
-        """One pass over the texts. Gradients reach back through ``window`` steps
+        chances = np.empty(len(symbols), np.float32)
+        state = np.zeros((self.hidden, LANES), np.float32)
+        for cuts, read, at in self._windows(symbols, offsets):
+            after = self._states(state, cuts, read)[1]
+            state = after[:, cuts[-2]:]
+            own = self._classes(after)[self.classes_of(symbols[at])[0], np.arange(len(at))]
+            inner, _, place, _, members = self._members(after, symbols[at])
+            own[inner] += members[place, np.arange(len(inner))]
+            chances[at] = own
+        return np.bincount(np.repeat(np.arange(len(offsets) - 1), np.diff(offsets)), chances, len(offsets) - 1)
+
+    def learn(self, symbols: np.ndarray, offsets: np.ndarray, rate: float = 0.01) -> None:
+        """One pass over the texts. Gradients reach back to the start of a window
         at most; the state goes on from window to window."""
-        sizes = np.diff(offsets)
-        order = np.argsort(-sizes, kind="stable")
-        starts, left = offsets[:-1][order], -sizes[order]
-        state = np.zeros((len(order), self.hidden), np.float32)
-        read = np.full(len(order), len(self.weights["input"]) - 1)
-        for begin in range(0, int(sizes.max(initial=0)), window):
-            steps, words = [], 0
-            for t in range(begin, min(begin + window, int(sizes.max()))):
-                active = int(np.searchsorted(left, -t, "left"))
-                state, kept = self._step(state[:active], read[:active])
-                read = symbols[starts[:active] + t]
-                steps.append((state, kept, self._predict(state, read)[1]))
-                words += active
-            self._descend(self._gradients(steps), rate, words)
-
-    def _gradients(self, steps: list[tuple]) -> dict[str, np.ndarray]:
+        state = np.zeros((self.hidden, LANES), np.float32)
+        for cuts, read, at in self._windows(symbols, offsets):
+            kept = self._states(state, cuts, read)
+            state = kept[1][:, cuts[-2]:]
+            self._descend(self._gradients(cuts, read, symbols[at], *kept), rate, len(at))
+
+    def _gradients(self, cuts: np.ndarray, read: np.ndarray, said: np.ndarray, before: np.ndarray,
+                   after: np.ndarray, gates: np.ndarray, turned: np.ndarray) -> dict[str, np.ndarray]:
         w, h = self.weights, self.hidden
-        grads = {k: np.zeros_like(v) for k, v in w.items()}
-        later = np.zeros((0, h), np.float32)
-        for state, (before, read, update, reset, new, turned), (outer, cls, inner, members, place) in reversed(steps):
-            d_outer = np.exp(outer)
-            d_outer[np.arange(len(cls)), cls] -= 1
-            grads["class"] += state.T @ d_outer
-            grads["class_bias"] += d_outer.sum(0)
-            d_state = d_outer @ w["class"].T
-            d_members = np.exp(members)
-            d_members[np.arange(len(inner)), place[inner]] -= 1
-            own = cls[inner]
-            _add_rows(grads["member"], own, d_members[:, :, None] * state[inner][:, None, :])
-            _add_rows(grads["member_bias"], own, d_members)
-            d_state[inner] += np.matmul(d_members[:, None, :], w["member"][own])[:, 0]
-            d_state[: len(later)] += later
-            d_new = d_state * update * (1 - new**2)
-            d_gates = np.concatenate([d_state * (new - before) * update * (1 - update),
-                                      d_new * turned * reset * (1 - reset)], 1)
-            _add_rows(grads["input"], read, np.concatenate([d_gates, d_new], 1))
-            d_turned = np.concatenate([d_gates, d_new * reset], 1)
-            grads["state"] += before.T @ d_turned
-            later = d_state * (1 - update) + d_turned @ w["state"].T
+        grads = {k: np.zeros_like(w[k]) for k in ("member", "member_bias")}
+        d_outer = np.exp(self._classes(after))
+        d_outer[self.classes_of(said)[0], np.arange(len(said))] -= 1
+        grads["class"], grads["class_bias"] = after @ d_outer.T, d_outer.sum(1)
+        d_after = w["class"] @ d_outer
+        at, own, place, bounds, members = self._members(after, said)
+        d_members = np.exp(members)
+        d_members[place, np.arange(len(at))] -= 1
+        d_own = np.empty_like(own)
+        for c in np.flatnonzero(np.diff(bounds)):
+            a, b = bounds[c], bounds[c + 1]
+            grads["member"][c] = d_members[:, a:b] @ own[:, a:b].T
+            grads["member_bias"][c] = d_members[:, a:b].sum(1)
+            d_own[:, a:b] = w["member"][c].T @ d_members[:, a:b]
+        d_after[:, at] += d_own
+
+        update, reset, new = gates[:h], gates[h: 2 * h], gates[2 * h:]
+        # What a change of the state after a step means for the step's parts.
+        to_new, to_update = update * (1 - new**2), (new - before) * update * (1 - update)
+        to_reset, stays = turned * reset * (1 - reset), 1 - update
+        d_read, d_turned = np.empty_like(gates), np.empty_like(gates)
+        goes_on = (read != self.begin).astype(np.float32)
+        later = np.zeros((h, 0), np.float32)
+        for a, b in zip(cuts[-2::-1], cuts[:0:-1]):
+            d_state = d_after[:, a:b]
+            d_state[:, : later.shape[1]] += later
+            d_new = d_state * to_new[:, a:b]
+            d_turned[:h, a:b] = d_state * to_update[:, a:b]
+            d_turned[h: 2 * h, a:b] = d_new * to_reset[:, a:b]
+            d_turned[2 * h:, a:b] = d_new * reset[:, a:b]
+            d_read[2 * h:, a:b] = d_new
+            later = (d_state * stays[:, a:b] + w["state"] @ d_turned[:, a:b]) * goes_on[a:b]
+        d_read[: 2 * h] = d_turned[: 2 * h]
+        grads["state"] = before @ d_turned.T
+        grads["input"] = np.stack([np.bincount(read, x, len(w["input"])) for x in d_read], 1).astype(np.float32)
         return grads
 
     def _descend(self, grads: dict[str, np.ndarray], rate: float, words: int) -> None:

@@ -166,6 +166,16 @@ def test_language_model_counts_and_beats_word_counts(docs, rows, empty):
     assert language_model.language_scores(empty, F.lit(True)).count() == 0
 
 
+def test_language_model_learns_word_order_from_all_documents(spark, monkeypatch):
+    """Made-up texts: eight words in a fixed cycle. No text is set aside to begin with."""
+    monkeypatch.setattr(language_model, "FITTED", 0)
+    cycle = [f"w{i}" for i in range(8)]
+    docs = spark.createDataFrame([(i, " ".join(cycle[(i + k) % 8] for k in range(2000))) for i in range(80)],
+                                 "doc_id long, text string").repartition(2)
+    result = language_model.language_scores(docs, F.col("doc_id") % 5 != 0).where("id % 5 = 0").collect()
+    assert sum(r["score"] for r in result) > 0.5 * sum(r["base_score"] for r in result)
+
+
 def test_toxicity_on_held_out_rows(spark, docs):
     """Texts are made up; "vile" stands for an insult."""
     draw = random.Random(5)
