@@ -17,9 +17,8 @@ use their states alike, so all begin with the weights of one small network, fitt
 on the ``FITTED`` documents whose seeded id hashes are lowest.
 
 A text's tokens are its words and one end. Null and empty texts are just an end.
-Without training documents all counts are 0 and every token is unseen. Repeated
-rows share a row in the result, as their texts' tokens are scored by id; ids must
-tell texts apart.
+Without training documents all counts are 0 and every token is unseen. Every row
+is scored by itself, also where ids are null or repeated.
 """
 
 from __future__ import annotations
@@ -219,13 +218,13 @@ def language_scores(docs: DataFrame, training: Column, doc_id: str = "doc_id", t
 
     kind = docs.schema["id"].dataType.simpleString()
     texts = stored(docs.mapInArrow(_scored(vocabulary, symbol_counts, weights, rest),
-                                   f"id {kind}, n_tokens long, known long, logs double, net double, rare array<long>"),
-                   "text-scores")
-    rare = (texts.select("id", F.explode("rare").alias("word")).join(counts.select("word", "n"), "word")
-            .groupBy("id").agg(F.count(F.lit(1)).alias("found"), F.sum(F.log(F.col("n") + 1)).alias("found_logs")))
+                                   f"id {kind}, n_tokens long, known long, logs double, net double, rare array<long>")
+                   .withColumn("row", F.monotonically_increasing_id()), "text-scores")
+    rare = (texts.select("row", F.explode("rare").alias("word")).join(counts.select("word", "n"), "word")
+            .groupBy("row").agg(F.count(F.lit(1)).alias("found"), F.sum(F.log(F.col("n") + 1)).alias("found_logs")))
     nothing = F.lit(0)
     found_logs = F.coalesce("found_logs", F.lit(0.0))
-    return texts.join(rare, "id", "left").select(
+    return texts.join(rare, "row", "left").select(
         "id", "n_tokens", (F.col("known") + F.coalesce("found", nothing)).alias("n_known"),
         F.lit(total).cast("long").alias("train_tokens"),
         ((F.col("logs") + found_logs - F.col("n_tokens") * float(np.log(total + size + 1))) / float(np.log(10))).alias("base_score"),

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import math
 import random
 import re
 from collections import Counter, defaultdict
@@ -176,6 +177,18 @@ def test_language_model_learns_word_order_from_all_documents(spark, monkeypatch)
     assert sum(r["score"] for r in result) > 0.5 * sum(r["base_score"] for r in result)
 
 
+def test_rare_words_count_for_rows_with_null_and_repeated_ids(spark, monkeypatch):
+    monkeypatch.setattr(language_model, "KNOWN", 3)
+    texts = ["a a a b b c d", "a b c d e", "a b c d e", "e f"]
+    docs = spark.createDataFrame(list(zip([None, 1, 1, None], texts)), "doc_id long, text string")
+    counts = Counter(w for t in texts for w in spaced(t) + ["\0end"])
+    total = sum(counts.values()) + len(counts) + 1
+    expected = sorted((len(own), round(sum(math.log10((counts[w] + 1) / total) for w in own), 6))
+                      for own in (spaced(t) + ["\0end"] for t in texts))
+    result = language_model.language_scores(docs, F.lit(True)).collect()
+    assert sorted((r["n_known"], round(r["base_score"], 6)) for r in result) == expected
+
+
 def test_toxicity_on_held_out_rows(spark, docs):
     """Texts are made up; "vile" stands for an insult."""
     draw = random.Random(5)
