@@ -11,6 +11,7 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from contrail.llm import (chat, decontamination, language_id, language_model, mixing, quality, sharding, similarity,
                           toxicity, warc)
 from contrail.session import fresh_folder
@@ -83,6 +84,21 @@ def test_repeated_rows_do_not_count_as_more_overlap(spark):
     assert result == {1: (96, 1), 2: (96, 2)}
 
 
+def test_pipeline_removes_rows_with_null_and_repeated_ids(spark, scratch):
+    """Made-up texts: three copies that share an id, three without one, and two that hold a benchmark passage."""
+    text = lambda name: " ".join(f"{name}{i}" for i in range(60))
+    rows = [(7, text("a"))] * 3 + [(None, text("b"))] * 3 + [(None, text("c")), (9, text("d")), (8, text("d")), (None, text("d"))]
+    docs = spark.createDataFrame([(i, t, "x") for i, t in rows], "doc_id long, text string, id string").repartition(3)
+    kept = corpus_pipeline.drop_near_copies(spark, docs, scratch)
+    assert kept.columns == docs.columns
+    assert sorted((r["text"], r["doc_id"]) for r in kept.collect()) == [
+        (text("a"), 7), (text("b"), None), (text("c"), None), (text("d"), 8)]
+    spark.createDataFrame([(1, text("b")), (2, text("d"))], "item_id long, text string").write.parquet(
+        f"{scratch}/benchmark.parquet")
+    clean = corpus_pipeline.drop_contaminated(spark, docs, scratch)
+    assert {r["text"] for r in clean.collect()} == {text("a"), text("c")} and clean.count() == 4
+
+
 def test_contamination_matches_word_windows(spark, docs, rows, empty):
     long_text = next(t for _, t, *_ in rows if t and len(spaced(t)) == 400)
     items = [(1, " ".join(long_text.split(" ")[30:55])), (2, "ONE"), (3, None), (4, "..."), (None, "one"), (2, "one")]
