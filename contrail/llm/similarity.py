@@ -210,18 +210,19 @@ def similar_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     same = ["n", "digest", "check"]
     first = sets.where("n > 0").groupBy(*same).agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("copies"))
     copies = stored(sets.where("n > 0").select("id", *same).join(first.where("copies > 1"), same)
-                    .where("id <> first").select("id", "first"), "copies")
+                    .where("id <> first").select("id", "first", *same), "copies")
 
     # Lists of ids are stored by themselves: they are small enough that the planner
     # often broadcasts them and leaves the wide side of the join where it is.
-    copied = stored(copies.select("id").distinct(), "copied-ids")
-    postings = (sets.join(copied, "id", "left_anti")
+    # Only the copied text goes; other texts of its id may have links of their own.
+    copied = stored(copies.select("id", *same).distinct(), "copied-ids")
+    postings = (sets.join(copied, ["id", *same], "left_anti")
                 .select(F.explode("grams").alias("gram"), "id", "n"))
     shared = postings.groupBy("gram").agg(F.count(F.lit(1)).alias("sets")).where("sets > 1").select("gram")
     postings = stored(postings.join(shared, "gram"), "shared-grams")
     # A set's partner in a link may be smaller, down to PERCENT of its size.
     smallest = F.expr(f"({PERCENT} * n + 99) div 100")
-    possible = postings.groupBy("id").agg(F.count(F.lit(1)).alias("k"), F.first("n").alias("n")).where(
+    possible = postings.groupBy("id").agg(F.count(F.lit(1)).alias("k"), F.min("n").alias("n")).where(
         F.col("k") >= least_shared(smallest)).select("id")
     possible = stored(possible, "possible-ids")
     postings = stored(postings.join(possible, "id", "left_semi"), "postings")

@@ -84,6 +84,15 @@ def test_repeated_rows_do_not_count_as_more_overlap(spark):
     assert result == {1: (96, 1), 2: (96, 2)}
 
 
+def test_other_texts_of_a_copied_id_keep_their_links(spark):
+    text = lambda name, n=100: [f"{name}{i}" for i in range(n)]
+    near = text("b")[:-1] + ["changed"]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in (
+        (1, text("a")), (2, text("a")), (2, text("b")), (3, near), (4, text("c")))], "doc_id long, text string")
+    result = {r["id"]: r["component_id"] for r in similarity.similar_documents(docs).collect()}
+    assert result == {1: 1, 2: 1, 3: 1, 4: 4}
+
+
 def test_pipeline_removes_rows_with_null_and_repeated_ids(spark, scratch):
     """Made-up texts: three copies that share an id, three without one, and two that hold a benchmark passage."""
     text = lambda name: " ".join(f"{name}{i}" for i in range(60))
