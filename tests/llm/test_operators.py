@@ -8,12 +8,13 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from contrail.llm import (chat, decontamination, language_id, language_model, mixing, quality, sharding, similarity,
-                          toxicity, warc)
+from contrail.llm import (chat, collocations, decontamination, language_id, language_model, mixing, quality, sharding,
+                          similarity, toxicity, url_templates, warc, whitening)
 from contrail.session import fresh_folder
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, row string, shard int, _rank int"
@@ -276,3 +277,96 @@ def test_language_evidence_is_fused(spark):
         spark.createDataFrame(pages, "page_id long, url string, html string"), profiles).collect()}
     assert found == {**{i: "de" for i in range(10)}, 10: "en", 11: "en", 12: found[12]}
     assert language_id.identified(spark.createDataFrame(pages, "page_id long, url string, html string"), {}).count() == 13
+
+
+def test_phrases_match_counts_of_whole_texts(spark, docs, rows):
+    """Made-up texts: pieces, cuts, overlaps and spacing; most words are rare."""
+    draw = random.Random(6)
+    texts = [(" ".join(draw.choice(["New  York", "new\tyork,", "city", "a a a", "É", "b.", f"r{draw.randrange(200)}"])
+                       for _ in range(200)), ("en", None, "und", "fr")[i % 4]) for i in range(24)]
+    texts += [(r[1], r[2]) for r in rows] + [(None, "en"), ("", None), (" \t;;\n", "xx")]
+    counts, totals, expected = defaultdict(Counter), Counter(), set()
+    for text, lang in texts:
+        for piece in re.split(r"[.,;:!?\x0A-\x0D]", folded(text)):
+            w, lang = re.findall(r"[^\x20\x09]+", piece), lang or "und"
+            totals[lang] += len(w)
+            counts[lang].update(tuple(w[i:i + k]) for k in (1, 2, 3) for i in range(len(w) - k + 1))
+    for lang, f in counts.items():
+        often = {p: a for p, a in f.items() if len(p) > 1 and a >= 10}
+        inside = {q for p, a in often.items() if len(p) == 3 for q in (p[:2], p[1:]) if 2 * a >= f[q]}
+        scored = []
+        for p, a in often.items():
+            if p not in inside:
+                score, k = min((1000000 * a * a // (f[p[:k]] * f[p[k:]]), k) for k in range(1, len(p)))
+                scored.append((-score, -a, " ".join(p).encode(), f[p[:k]], f[p[k:]]))
+        expected |= {(lang, i, p.decode(), -a, l, r, totals[lang], -score)
+                     for i, (score, a, p, l, r) in enumerate(sorted(scored)[:40], 1)}
+    table = spark.createDataFrame(texts, "text string, lang string").withColumn("phrase", F.lit(1)).repartition(3)
+    assert {tuple(r) for r in collocations.collocations(table, top=40).collect()} == expected and len(expected) > 20
+    assert collocations.collocations(table.limit(0)).count() == 0
+
+
+def test_scores_of_very_frequent_phrases_stay_exact(spark):
+    n = 3_000_000_000
+    counts = spark.createDataFrame([("en", 0, "", 9 * n), ("en", 1, "a", n + 1), ("en", 1, "b", n), ("en", 2, "a b", n)],
+                                   "lang string, size int, phrase string, n long")
+    assert [r["score"] for r in collocations.ranked(counts).collect()] == [10**6 * n * n // (n * (n + 1))]
+
+
+def test_whitening_matches_numpy(spark):
+    """Made-up vectors: some copied many times, one dimension constant, some unusable."""
+    draw = np.random.default_rng(3)
+    vectors = (draw.normal(size=(300, 6)) @ draw.normal(size=(6, 6)) + [0, 900, -5, 0, 0, 0]).round(4)
+    vectors[:, 3] = 2
+    data = [(i, v.tolist()) for i, v in enumerate(vectors)] + [(7, vectors[7].tolist())] + [(1000 + i, vectors[0].tolist()) for i in range(200)]
+    broken = [(-1, None), (-2, [1.0, None] * 3), (-3, [math.nan] * 6), (-4, [math.inf] * 6), (-5, []), (-6, [1.0]), (-7, [1e300] * 6)]
+    table = spark.createDataFrame(data + broken, "vec_id long, embedding array<double>").withColumn("n", F.lit("clash")).repartition(4)
+    result = whitening.whitened_vectors(table).collect()
+    grid = np.floor(np.array([v for _, v in data]) * 64).astype(np.int64) + 1_000_000
+    distinct = np.unique(grid, axis=0)
+    n, sums = len(distinct), distinct.sum(0)
+    covariance = np.cov(distinct.T, bias=True)
+    assert len(result) == 5 * len(data) and {r["n"] for r in result} == {n} and result[0]["identity_error"] < 1e-9
+    deviations = {i: int(((n * x - sums) ** 2).sum()) for (i, _), x in zip(data, grid)}
+    assert all(r["deviation"] == deviations[r["id"]] for r in result)
+    shares = {r["component"]: r["explained"] for r in result}
+    values = np.linalg.eigvalsh(covariance)[::-1]
+    assert np.allclose([shares[k] for k in range(1, 6)], values[:5] / values.sum(), rtol=1e-9)
+    white = {(r["id"], r["component"]): r["whitened"] for r in result}
+    rows = np.array([[white[i, k] for k in range(1, 6)] for i, _ in data])
+    first = [np.flatnonzero((grid == x).all(1))[0] for x in distinct]
+    assert np.allclose(np.cov(rows[first].T, bias=True), np.eye(5), atol=1e-9)
+    # Whitened vectors keep all distances that the covariance itself measures.
+    apart = (grid - sums / n) @ np.linalg.pinv(covariance, rcond=1e-12) * (grid - sums / n)
+    assert np.allclose((rows**2).sum(1), apart.sum(1), rtol=1e-6)
+    assert whitening.whitened_vectors(table.limit(0)).count() == 0
+    assert whitening.whitened_vectors(table.where("vec_id = 3")).count() == 0
+
+
+def test_cross_products_are_exact():
+    values = np.random.default_rng(5).integers(-2**33, 2**34, (1000, 4)) // [1, 2**20, 2**34, 3]
+    ones = np.hstack([values, np.ones((1000, 1), np.int64)]).astype(object)
+    assert (whitening.cross_products(values) == ones.T @ ones).all()
+
+
+def test_url_rules_and_templates(spark):
+    """Made-up addresses. Articles of one section are blocked by rule in most years,
+    so the section's template rejects those that no rule names."""
+    rules = [("block", "shop.test", "/deals/2020"), ("block", "shop.test", "/deals/2021"), ("allow", "a.shop.test", "/deals/2021/x"),
+             ("allow", "shop.test", "/help/")]
+    urls = [f"http://shop.test/deals/{year}{day}/{i}.html?q=://b" for year in (2020, 2021, 2022) for day in range(10) for i in range(10)]
+    urls += [f"HTTP://SHOP.test/help/{i}#top" for i in range(40)] + [f"http://shop.test/about/{i}/" for i in range(40)]
+    odd = [None, "", "shop.test/deals/2020", "http://", "x://a.Shop.test/deals/2021/x", "x://badshop.test/deals/2020", "x://É.test?a/b",
+           "x://shop.test/deals/2020\n/1", "http://deep.test/" + "s/" * 5000]
+    table = spark.createDataFrame(list(enumerate(urls + odd + urls[:1])), "page_id long, url string").withColumn("rule", F.lit(1))
+    found = {r["id"]: r for r in url_templates.judged_urls(table, rules=rules).collect()}
+    assert len(found) == len(urls) + len(odd) + 1
+    named = lambda r: (r["host"], r["path"], r["rule"], r["verdict"])
+    assert {r["verdict"] for i, r in found.items() if i < 300} == {"block"}
+    assert {r["rule"] for i, r in found.items() if 200 <= i < 300} == {None}
+    assert {(r["rule"], r["verdict"]) for i, r in found.items() if 300 <= i < 340} == {("shop.test/help/", "allow")}
+    assert {(r["rule"], r["verdict"]) for i, r in found.items() if 340 <= i < 380} == {(None, "allow")}
+    assert [named(found[380 + i]) for i in range(8)] == [("", "", None, "allow")] * 4 + [
+        ("a.shop.test", "/deals/2021/x", "a.shop.test/deals/2021/x", "allow"), ("badshop.test", "/deals/2020", None, "allow"),
+        ("É.test", "", None, "allow"), ("shop.test", "/deals/2020\n/1", "shop.test/deals/2020", "block")]
+    assert url_templates.judged_urls(table.limit(0)).count() == 0
