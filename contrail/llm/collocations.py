@@ -37,7 +37,8 @@ LEAST_COUNT = 10
 TOP = 2000
 ABSORBED_PERCENT = 50
 TABLE_BITS = 27
-BLOCK_WORDS = 2**22
+BLOCK_WORDS = 2**19
+BLOCK_BYTES = 2**20
 
 _BYTES = np.arange(256)
 _ENDS_PIECE = np.isin(_BYTES, np.frombuffer(b".,;:!?\n\x0b\x0c\r", np.uint8))
@@ -82,7 +83,7 @@ def _hashed_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     waiting, size = [], 0
     for batch in batches:
         languages = batch.column(1).to_numpy().view(np.uint64)
-        for block in words(batch.column(0), _IN_WORD):
+        for block in words(batch.column(0), _IN_WORD, block_bytes=BLOCK_BYTES):
             waiting += [hashes for hashes, _ in _phrases(block, languages)[:-1]]
             size += len(block.hashes)
             if size > BLOCK_WORDS:
@@ -113,7 +114,7 @@ def _text_counts(table: np.ndarray):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             languages, names = batch.column(1).to_numpy().view(np.uint64), batch.column(2)
-            for block in words(batch.column(0), _IN_WORD):
+            for block in words(batch.column(0), _IN_WORD, block_bytes=BLOCK_BYTES):
                 row, per_row = block.rows() + block.first, block.counts
                 texts = np.flatnonzero(per_row)
                 out = [(names.take(pa.array(texts + block.first)), np.zeros(len(texts), int),

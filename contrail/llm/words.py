@@ -92,7 +92,7 @@ def grams(hashes: np.ndarray, offsets: np.ndarray, n: int) -> tuple[np.ndarray,
 
 
 def words(texts: pa.Array | pa.ChunkedArray, word_bytes: np.ndarray = SPACED,
-          lower: bool = True) -> Iterator[Words]:
+          lower: bool = True, block_bytes: int = BLOCK_BYTES) -> Iterator[Words]:
     """The words of every text, block by block; a null text has none.
 
     ``lower`` folds A-Z before bytes are tested and hashed.
@@ -112,7 +112,7 @@ def words(texts: pa.Array | pa.ChunkedArray, word_bytes: np.ndarray = SPACED,
     values = np.where(is_word, _BYTE_VALUES[fold], np.uint64(0))
     row = 0
     while row < len(texts):
-        last = max(row + 1, int(np.searchsorted(bounds, bounds[row] + BLOCK_BYTES, "right")) - 1)
+        last = max(row + 1, int(np.searchsorted(bounds, bounds[row] + block_bytes, "right")) - 1)
         ends_at = bounds[row: last + 1] - bounds[row]
         block = data[bounds[row]: bounds[last]]
         yield _block(row, block, ends_at, is_word, values)
