@@ -40,6 +40,7 @@ PASSES = 2
 MEANS = 16
 MEMBER_CLASSES = 64
 ENDINGS = 32
+SCORED_TOKENS = 2**19
 HIDDEN = 12
 END = np.uint64(1)
 
@@ -160,26 +161,33 @@ def _scored(vocabulary: Vocabulary, symbol_counts: np.ndarray, weights: bytes |
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         net = _network(symbol_counts, weights)  # without weights, the corpus counts decide
         for batch in batches:
-            rows = []
+            waiting, size, first = [], 0, 0
             for block in words(batch.column(1)):
                 hashes, endings, offsets = _tokens(block)
-                n, symbols = vocabulary.find(hashes, endings)
-                rows.append((hashes, endings, n, symbols, np.diff(offsets)))
-            if not rows:
-                continue
-            hashes, endings, n, symbols, sizes = (np.concatenate(x) for x in zip(*rows))
-            offsets = np.append(0, np.cumsum(sizes))
-            row = np.repeat(np.arange(len(sizes)), sizes)
-            total = lambda x: np.bincount(row, x, len(sizes))
-            logs = np.log(np.maximum(n, 0) + 1)
-            outside = symbols >= MEMBER_CLASSES * MEMBERS
-            rare = n < 0
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(sizes), pa.array(total(n > 0).astype(np.int64)), pa.array(total(logs)),
-                 pa.array(net.score(symbols, offsets) + total(np.where(outside, logs - rest[endings], 0.0))),
-                 pa.ListArray.from_arrays(np.append(0, np.cumsum(total(rare))).astype(np.int32),
-                                          pa.array(hashes[rare].view(np.int64)))],
-                ["id", "n_tokens", "known", "logs", "net", "rare"])
+                waiting.append((hashes, endings, *vocabulary.find(hashes, endings), np.diff(offsets)))
+                size += len(hashes)
+                if size > SCORED_TOKENS:
+                    yield scores(net, batch.column(0), first, waiting)
+                    first += sum(len(sizes) for *_, sizes in waiting)
+                    waiting, size = [], 0
+            if waiting:
+                yield scores(net, batch.column(0), first, waiting)
+
+    def scores(net: Network, ids: pa.Array, first: int, waiting: list) -> pa.RecordBatch:
+        """Of the texts ``waiting``, which begin with row ``first``."""
+        hashes, endings, n, symbols, sizes = (np.concatenate(x) for x in zip(*waiting))
+        offsets = np.append(0, np.cumsum(sizes))
+        row = np.repeat(np.arange(len(sizes)), sizes)
+        total = lambda x: np.bincount(row, x, len(sizes))
+        logs = np.log(np.maximum(n, 0) + 1)
+        outside = symbols >= MEMBER_CLASSES * MEMBERS
+        rare = n < 0
+        return pa.RecordBatch.from_arrays(
+            [ids.slice(first, len(sizes)), pa.array(sizes), pa.array(total(n > 0).astype(np.int64)), pa.array(total(logs)),
+             pa.array(net.score(symbols, offsets) + total(np.where(outside, logs - rest[endings], 0.0))),
+             pa.ListArray.from_arrays(np.append(0, np.cumsum(total(rare))).astype(np.int32),
+                                      pa.array(hashes[rare].view(np.int64)))],
+            ["id", "n_tokens", "known", "logs", "net", "rare"])
     return run
 
 
