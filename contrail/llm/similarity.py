@@ -11,8 +11,9 @@ counted fragment by fragment and summed per pair:
 
 1. Equal sets become one representative, so exact copies cost nothing further.
 2. The leading fragment holds the start of each set, just long enough that linked
-   sets must share a known number of n-grams in it. Sets that share fewer with
-   all others together are done: they have no link.
+   sets must share a known number of n-grams in it, even if only a first part is
+   read of the smaller one. Sets that share fewer with all others together are
+   done: they have no link.
 3. For every n-gram of the leading fragment, sets are compared with one chosen
    member. Each set proposes the member with which it shares most. Links found
    so join large groups of near copies without comparing all their pairs.
@@ -47,6 +48,7 @@ FRAGMENT_BITS = 3
 EARLY_FRAGMENTS = 2
 MOST_COMMON = 2**17
 ROUNDS = 2
+COPY_PARTS = 16
 
 
 def _sets(block: Words) -> list[np.ndarray]:
@@ -105,6 +107,12 @@ def leading(n: int) -> int:
     return n - (PERCENT * n + 99) // 100 + least_shared(n)
 
 
+def leading_of_smaller(n: Column) -> Column:
+    """How far the smaller of two linked sets is read. At 75 per cent it can lack a
+    seventh of its own n-grams at most, while a larger one may lack a quarter."""
+    return n - F.ceil(n * (2 * PERCENT) / (100 + PERCENT)) + least_shared(n)
+
+
 def _leading_fragments(common: np.ndarray):
     """Rows ``(id, n, digest, check, grams)``: the set's size, two sums that
     tell sets apart, and its leading fragment in the global order."""
@@ -192,6 +200,14 @@ def _similar_size(a: Column, b: Column) -> Column:
     return (100 * F.least(a, b)) >= (PERCENT * F.greatest(a, b))
 
 
+def _within_smaller(a: str, b: str) -> Column:
+    """Whether an n-gram of two postings lies in the part that is read of the smaller set."""
+    field = lambda side, c: F.col(f"{side}{c}")
+    first = F.struct(field(a, "n"), field(a, "id")) < F.struct(field(b, "n"), field(b, "id"))
+    return F.when(first, field(a, "place") < leading_of_smaller(field(a, "n"))).otherwise(
+        field(b, "place") < leading_of_smaller(field(b, "n")))
+
+
 def _with_component(postings: DataFrame, components: DataFrame) -> DataFrame:
     return (postings.join(components, "id", "left")
             .withColumn("component", F.coalesce("component", "id")))
@@ -207,18 +223,24 @@ def similar_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
         _leading_fragments(common["gram"].to_numpy(np.int64).view(np.uint64)),
         f"id {kind}, n long, digest long, check long, grams array<long>"), "leading-fragments")
 
+    # Many copies of one text are dealt to several tasks, each of which finds the
+    # smallest id of its own copies first.
     same = ["n", "digest", "check"]
-    first = sets.where("n > 0").groupBy(*same).agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("copies"))
-    copies = stored(sets.where("n > 0").select("id", *same).join(first.where("copies > 1"), same)
-                    .where("id <> first").select("id", "first", *same), "copies")
+    texts = sets.where("n > 0").select("id", *same, F.pmod(F.xxhash64("id"), F.lit(COPY_PARTS)).alias("part"))
+    parts = texts.groupBy(*same, "part").agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("copies"))
+    first = parts.groupBy(*same).agg(F.min("first").alias("first"), F.sum("copies").alias("copies")).where("copies > 1")
+    first = parts.select(*same, "part").join(first.drop("copies"), same)
+    copies = stored(texts.join(first, [*same, "part"]).where("id <> first").select("id", "first", *same), "copies")
 
     # Lists of ids are stored by themselves: they are small enough that the planner
     # often broadcasts them and leaves the wide side of the join where it is.
     # Only the copied text goes; other texts of its id may have links of their own.
     copied = stored(copies.select("id", *same).distinct(), "copied-ids")
     postings = (sets.join(copied, ["id", *same], "left_anti")
-                .select(F.explode("grams").alias("gram"), "id", "n"))
-    shared = postings.groupBy("gram").agg(F.count(F.lit(1)).alias("sets")).where("sets > 1").select("gram")
+                .select(F.posexplode("grams").alias("place", "gram"), "id", "n"))
+    read_first = F.col("place") < leading_of_smaller(F.col("n"))
+    shared = (postings.groupBy("gram").agg(F.count(F.lit(1)).alias("sets"), F.max(read_first).alias("read"))
+              .where("sets > 1 and read").select("gram"))
     postings = stored(postings.join(shared, "gram"), "shared-grams")
     # A set's partner in a link may be smaller, down to PERCENT of its size.
     smallest = F.expr(f"({PERCENT} * n + 99) div 100")
@@ -234,13 +256,15 @@ def similar_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     for seed in range(ROUNDS):
         split = _with_component(postings, components)
         chosen = (split.groupBy("gram").agg(
-            F.min_by(F.struct("id", "n", "component"), F.struct(seeded_hash(seed, F.col("id")), "id")).alias("to"),
+            F.min_by(F.struct("id", "n", "place", "component"), F.struct(seeded_hash(seed, F.col("id")), "id")).alias("to"),
             F.min("component").alias("low"), F.max("component").alias("high"))
             .where("low <> high").select("gram", "to"))
         proposed = (split.join(chosen, "gram")
-                    .where((F.col("component") != F.col("to.component")) & _similar_size(F.col("n"), F.col("to.n")))
+                    .where((F.col("component") != F.col("to.component")) & _similar_size(F.col("n"), F.col("to.n"))
+                           & _within_smaller("", "to."))
                     .groupBy(F.col("id").alias("a"), F.col("n").alias("n_a"), F.col("to.id").alias("b"),
                              F.col("to.n").alias("n_b")).agg(F.count(F.lit(1)).alias("k"))
+                    .where(F.col("k") >= least_shared(F.least("n_a", "n_b")))
                     .groupBy("a", "n_a").agg(F.max_by(F.struct("b", "n_b"), F.struct("k", "b")).alias("to"))
                     .select("a", "n_a", "to.b", "to.n_b"))
         links = stored(links.unionByName(_linked(proposed, segments).select("a", "b")), "links")
@@ -250,9 +274,11 @@ def similar_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     open_grams = (split.groupBy("gram").agg(F.min("component").alias("low"), F.max("component").alias("high"))
                   .where("low <> high").select("gram"))
     split = stored(split.join(open_grams, "gram"), "open-postings")
+    # The smaller set comes first; only its beginning is looked up among the others.
+    begins = split.where(F.col("place") < leading_of_smaller(F.col("n")))
     other = split.select("gram", *[F.col(c).alias(f"{c}_b") for c in ("id", "n", "component")])
-    rest = (split.join(other, "gram").where(
-        (F.col("id") < F.col("id_b")) & (F.col("component") != F.col("component_b"))
+    rest = (begins.join(other, "gram").where(
+        (F.struct("n", "id") < F.struct("n_b", "id_b")) & (F.col("component") != F.col("component_b"))
         & _similar_size(F.col("n"), F.col("n_b")))
         .groupBy(F.col("id").alias("a"), F.col("id_b").alias("b"), F.col("n").alias("n_a"), F.col("n_b"))
         .agg(F.count(F.lit(1)).alias("k"))
