@@ -20,7 +20,7 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from contrail.llm.tables import (group_key, packed, rank_in_slices, read_table, seeded_hash, stored,
+from contrail.llm.tables import (group_key, numbered, packed, rank_in_slices, read_table, seeded_hash, stored,
                                  unpacked)
 
 SHARDS = 16
@@ -31,19 +31,21 @@ def shard_documents(docs: DataFrame, shards: int = SHARDS, source: str = "source
     """``docs`` with ``shard`` (from 0) and ``slot`` (place in the shard, from 0)."""
     rows = docs.count()
     bits = max(1, math.ceil(math.log2(max(rows, 1)) / 2))
-    keyed = packed(docs).select(
-        "row", group_key(F.col("row").getField(source)).alias("_source"),
-        seeded_hash(seed, F.col("row").getField(doc_id)).alias("_hash"),
-        F.col("row").getField(doc_id).alias("_id"))
+    docs, columns = numbered(packed(docs)), docs.columns
+    # Only these few columns are ranked; the documents themselves are joined once at the end.
+    keyed = docs.select(
+        "number", group_key(F.col("row").getField(source)).alias("_source"),
+        seeded_hash(seed, F.col("row").getField(doc_id)).alias("_hash"))
     ranked = rank_in_slices(keyed, "_source", F.shiftright("_hash", 63 - bits),
-                            [F.col("_hash"), F.col("_id")], "_rank", "_size")
-    placed = ranked.select("row", "_source", "_rank",
+                            [F.col("_hash"), F.col("number")], "_rank", "_size")
+    placed = ranked.select("number", "_source", "_rank",
                            ((F.col("_rank") + 0.5) / F.col("_size")).alias("_part"))
     ordered = rank_in_slices(placed, None, F.floor(F.col("_part") * 2**bits),
                              [F.col("_part"), F.xxhash64(F.lit(seed), "_source"), F.col("_source")],
                              "_place")
+    places = stored(ordered.select("number", "_place"), "shard-places")
     shard = F.expr(f"_place * {shards} div {max(rows, 1)}")
-    return unpacked(ordered, docs.columns, shard=shard.cast("int"),
+    return unpacked(docs.join(places, "number"), columns, shard=shard.cast("int"),
                     slot=F.col("_place") - F.expr(
                         f"((_place * {shards} div {max(rows, 1)}) * {rows} + {shards - 1}) div {shards}"))
 

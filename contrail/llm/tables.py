@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from contrail.session import fresh_folder
 
+# While this is on, the shuffle files of a finished query are deleted.
+FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
@@ -17,15 +21,38 @@ def stored(df: DataFrame, name: str) -> DataFrame:
 
     This cuts the lineage, survives lost executors and gives the planner the
     table's true size, from which it picks broadcast or shuffle joins. The shuffle
-    files behind the table are of no more use then, but Spark deletes them only once
-    the driver's JVM has collected their owners, so it is asked to do that now.
+    files behind the table are of no more use then, so Spark deletes them at once.
     """
-    path = fresh_folder(df.sparkSession, name)
-    df.write.parquet(path)
-    df.sparkSession.sparkContext._jvm.System.gc()
+    conf, path = df.sparkSession.conf, fresh_folder(df.sparkSession, name)
+    before = conf.get(FREE_SHUFFLE_FILES, "false")
+    conf.set(FREE_SHUFFLE_FILES, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        conf.set(FREE_SHUFFLE_FILES, before)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def numbered(df: DataFrame, name: str = "number") -> DataFrame:
+    """``df`` with a number of its own for every row, the same on each reading.
+
+    Files do not change, so the row of a whole table is known by its file and its
+    place there. Other rows, such as those of a join or a filter, are stored first.
+    """
+    file, place = F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_place")
+    try:
+        places = df.select(file, place)
+    except AnalysisException:
+        return numbered(stored(df, "rows"), name)
+    files = stored(places.groupBy("_file").agg(F.max("_place").alias("last"), F.count(F.lit(1)).alias("rows"),
+                                               F.sum("_place").alias("places")), "files")
+    if not files.where("rows <> last + 1 or places <> last * (last + 1) div 2").isEmpty():
+        return numbered(stored(df, "rows"), name)
+    before = Window.partitionBy(F.lit(0)).orderBy("_file").rowsBetween(Window.unboundedPreceding, -1)
+    files = files.select("_file", F.coalesce(F.sum("rows").over(before), F.lit(0)).alias("_first"))  # a row per file
+    return df.select("*", file, place).join(files, "_file").select(*df.columns, (F.col("_first") + F.col("_place")).alias(name))
+
+
 def packed(df: DataFrame) -> DataFrame:
     """All columns in one struct ``row``, so that no name an operator adds on
     its way can clash with a column of the input."""

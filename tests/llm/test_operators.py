@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from contrail.llm import (chat, collocations, decontamination, language_id, language_model, mixing, quality, sharding,
-                          similarity, toxicity, url_templates, warc, whitening)
+                          similarity, tables, toxicity, url_templates, warc, whitening)
 from contrail.session import fresh_folder
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, row string, shard int, _rank int"
@@ -370,3 +370,53 @@ def test_url_rules_and_templates(spark):
         ("a.shop.test", "/deals/2021/x", "a.shop.test/deals/2021/x", "allow"), ("badshop.test", "/deals/2020", None, "allow"),
         ("É.test", "", None, "allow"), ("shop.test", "/deals/2020\n/1", "shop.test/deals/2020", "block")]
     assert url_templates.judged_urls(table.limit(0)).count() == 0
+
+
+def test_texts_that_share_a_passage_are_not_compared(spark, monkeypatch):
+    """Made-up texts with a third of their words in common, and two near copies."""
+    passage = [f"p{i}" for i in range(60)]
+    texts = [passage + [f"t{i}x{k}" for k in range(120)] for i in range(300)]
+    texts.append([*texts[0][:-1], "changed"])
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    compared, plain = [], similarity._linked
+
+    def counted(pairs, segments):
+        compared.append(pairs.count())
+        return plain(pairs, segments)
+
+    monkeypatch.setattr(similarity, "_linked", counted)
+    result = {r["id"]: r["component_id"] for r in similarity.similar_documents(docs).collect()}
+    assert result == {**{i: i for i in range(300)}, 300: 0} and sum(compared) < 30
+
+
+def test_rows_are_numbered_alike_on_every_reading(spark, scratch):
+    spark.range(1000).repartition(7).write.parquet(f"{scratch}/rows")
+    whole = spark.read.parquet(f"{scratch}/rows")
+    for rows in (whole, whole.where("id > 100"), whole.withColumn("copy", F.explode(F.array(F.lit(1), F.lit(2)))), spark.range(9), whole.limit(0)):
+        found = tables.numbered(rows)
+        first, again = ({r["number"]: r["id"] for r in found.collect()} for _ in range(2))
+        assert first == again and len(first) == rows.count()
+
+
+def test_whole_pipeline(spark, scratch):
+    """Made-up corpus: good texts, a junk text, near copies, a benchmark passage, odd rows."""
+    draw = random.Random(8)
+    prose = lambda: " ".join(f"w{draw.randrange(3000)}" for _ in range(120))
+    texts = [prose() for _ in range(60)]
+    leaked = texts[7].split(" ")[20:50]
+    rows = [(i, t, "en", ("a", "b", None)[i % 3], len(t)) for i, t in enumerate(texts)]
+    rows += [(100, texts[0] + " more", "en", "a", 5), (None, None, None, None, None), (101, "", "en", "a", 0), (102, "spam " * 90, "en", "b", 1)]
+    schema = "doc_id long, text string, lang string, source string, n_chars long"
+    empty = f"{scratch}/empty"
+    for folder, documents in ((scratch, rows), (empty, [])):
+        spark.createDataFrame(documents, schema).repartition(3).write.parquet(f"{folder}/documents.parquet")
+        spark.createDataFrame([(i, 1, 0) for i in range(60)], "doc_id long, quality int, toxic int").write.parquet(f"{folder}/labels.parquet")
+        spark.createDataFrame([("x", " ".join(leaked))], "item_id string, text string").write.parquet(f"{folder}/benchmark.parquet")
+    placed = corpus_pipeline.run(spark, scratch).collect()
+    kept = {r["doc_id"] for r in placed}
+    # The mix thins out source "b" only.
+    assert {i for i in range(60) if i % 3 != 1} <= kept <= set(range(60)) - {7}
+    assert all(r["text"] == texts[r["doc_id"]] for r in placed)
+    shards = Counter(r["shard"] for r in placed)
+    assert max(shards.values()) - min(shards[i] for i in range(16)) <= 1
+    assert corpus_pipeline.run(spark, empty).count() == 0
