@@ -25,41 +25,35 @@ from contrail.llm.mixing import mix_documents
 from contrail.llm.quality import quality_verdicts
 from contrail.llm.sharding import shard_documents
 from contrail.llm.similarity import similar_documents
-from contrail.llm.tables import packed, read_table, stored
+from contrail.llm.tables import numbered, packed, read_table, stored
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     return quality_verdicts(docs, read_table(spark, data_dir, "labels")).where("kept").select(*docs.columns)
 
 
-def _numbered(docs: DataFrame) -> DataFrame:
-    """``(row, id)``: every document with a number of its own. The table is stored,
-    as the numbers could differ if they were given out again."""
-    return stored(packed(docs).withColumn("id", F.monotonically_increasing_id()), "numbered")
+def _texts(rows: DataFrame) -> DataFrame:
+    return rows.select(F.col("id").alias("doc_id"), F.col("row.text").alias("text"))
 
 
-def _texts(numbered: DataFrame) -> DataFrame:
-    return numbered.select(F.col("id").alias("doc_id"), F.col("row.text").alias("text"))
-
-
-def _without(numbered: DataFrame, ids: DataFrame, name: str) -> DataFrame:
-    return numbered.join(stored(ids.select("id"), name), "id", "left_anti").select("row.*")
+def _without(rows: DataFrame, ids: DataFrame, name: str) -> DataFrame:
+    return rows.join(stored(ids.select("id"), name), "id", "left_anti").select("row.*")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    numbered = _numbered(docs)
-    others = stored(similar_documents(_texts(numbered)).where("component_id <> id").select("id", "component_id"), "classes")
+    rows = numbered(packed(docs), "id")
+    others = stored(similar_documents(_texts(rows)).where("component_id <> id").select("id", "component_id"), "classes")
     classes = others.unionByName(others.select(F.col("component_id").alias("id"), "component_id").distinct())
-    members = stored(classes.join(numbered.select("id", F.col("row.doc_id").alias("doc_id")), "id"), "members")
+    members = stored(classes.join(rows.select("id", F.col("row.doc_id").alias("doc_id")), "id"), "members")
     stays = members.groupBy("component_id").agg(
         F.min_by("id", F.struct(F.col("doc_id").isNull(), "doc_id", "id")).alias("id"))
-    return _without(numbered, members.join(stays.select("id"), "id", "left_anti"), "near-copies")
+    return _without(rows, members.join(stays.select("id"), "id", "left_anti"), "near-copies")
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    numbered = _numbered(docs)
-    found = contamination(_texts(numbered), read_table(spark, data_dir, "benchmark"))
-    return _without(numbered, found.where("n_hit > 0"), "contaminated")
+    rows = numbered(packed(docs), "id")
+    found = contamination(_texts(rows), read_table(spark, data_dir, "benchmark"))
+    return _without(rows, found.where("n_hit > 0"), "contaminated")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
