@@ -200,12 +200,17 @@ def _similar_size(a: Column, b: Column) -> Column:
     return (100 * F.least(a, b)) >= (PERCENT * F.greatest(a, b))
 
 
-def _within_smaller(a: str, b: str) -> Column:
-    """Whether an n-gram of two postings lies in the part that is read of the smaller set."""
-    field = lambda side, c: F.col(f"{side}{c}")
-    first = F.struct(field(a, "n"), field(a, "id")) < F.struct(field(b, "n"), field(b, "id"))
-    return F.when(first, field(a, "place") < leading_of_smaller(field(a, "n"))).otherwise(
-        field(b, "place") < leading_of_smaller(field(b, "n")))
+def _both_lead(a: str, b: str) -> Column:
+    """Whether an n-gram shared by two sets stands so early in both that it counts.
+
+    Linked sets share a known part of their joint size. Up to the place where either
+    set has only that many n-grams left, and ``least_shared`` more, they must
+    therefore meet that often. Sets that each differ from a third in their own way,
+    like two edited copies of one text, begin with their rare edits and rarely do.
+    """
+    n_a, n_b = F.col(f"{a}n"), F.col(f"{b}n")
+    spare = least_shared(F.least(n_a, n_b)) - F.ceil((n_a + n_b) * PERCENT / (100 + PERCENT))
+    return (F.col(f"{a}place") < n_a + spare) & (F.col(f"{b}place") < n_b + spare)
 
 
 def _with_component(postings: DataFrame, components: DataFrame) -> DataFrame:
@@ -254,14 +259,16 @@ def similar_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     links = copies.select(F.col("id").alias("a"), F.col("first").alias("b"))
     components = copies.select("id", F.col("first").alias("component"))
     for seed in range(ROUNDS):
-        split = _with_component(postings, components)
+        linked = links.select(F.explode(F.array("a", "b")).alias("id")).groupBy("id").agg(F.count(F.lit(1)).alias("links"))
+        split = _with_component(postings, components).join(linked, "id", "left")
+        order = F.struct(-F.coalesce("links", F.lit(0)), seeded_hash(seed, F.col("id")), F.col("id"))
         chosen = (split.groupBy("gram").agg(
-            F.min_by(F.struct("id", "n", "place", "component"), F.struct(seeded_hash(seed, F.col("id")), "id")).alias("to"),
+            F.min_by(F.struct("id", "n", "place", "component"), order).alias("to"),
             F.min("component").alias("low"), F.max("component").alias("high"))
             .where("low <> high").select("gram", "to"))
         proposed = (split.join(chosen, "gram")
                     .where((F.col("component") != F.col("to.component")) & _similar_size(F.col("n"), F.col("to.n"))
-                           & _within_smaller("", "to."))
+                           & _both_lead("", "to."))
                     .groupBy(F.col("id").alias("a"), F.col("n").alias("n_a"), F.col("to.id").alias("b"),
                              F.col("to.n").alias("n_b")).agg(F.count(F.lit(1)).alias("k"))
                     .where(F.col("k") >= least_shared(F.least("n_a", "n_b")))
@@ -276,13 +283,12 @@ def similar_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     split = stored(split.join(open_grams, "gram"), "open-postings")
     # The smaller set comes first; only its beginning is looked up among the others.
     begins = split.where(F.col("place") < leading_of_smaller(F.col("n")))
-    other = split.select("gram", *[F.col(c).alias(f"{c}_b") for c in ("id", "n", "component")])
+    other = split.select("gram", *[F.col(c).alias(f"other_{c}") for c in ("id", "n", "place", "component")])
     rest = (begins.join(other, "gram").where(
-        (F.struct("n", "id") < F.struct("n_b", "id_b")) & (F.col("component") != F.col("component_b"))
-        & _similar_size(F.col("n"), F.col("n_b")))
-        .groupBy(F.col("id").alias("a"), F.col("id_b").alias("b"), F.col("n").alias("n_a"), F.col("n_b"))
-        .agg(F.count(F.lit(1)).alias("k"))
-        .where(F.col("k") >= least_shared(F.least("n_a", "n_b"))).drop("k"))
+        (F.struct("n", "id") < F.struct("other_n", "other_id")) & (F.col("component") != F.col("other_component"))
+        & _similar_size(F.col("n"), F.col("other_n")) & _both_lead("", "other_"))
+        .groupBy(F.col("id").alias("a"), F.col("other_id").alias("b"), "n").agg(F.count(F.lit(1)).alias("k"))
+        .where(F.col("k") >= least_shared(F.col("n"))))
     links = links.unionByName(_linked(rest, segments).select("a", "b"))
     components = stored(connected_components(links), "components")
     sizes = sets.groupBy("id").agg(F.max("n").alias("n_shingles"))
