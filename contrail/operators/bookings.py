@@ -79,6 +79,23 @@ def parse_booking_lines(lines: DataFrame, mode: str = "drop",
     return split.select(*[F.col(c) for c in keep], *_typed_fields(F.col("_fields")))
 
 
+def parse_json_bookings(documents: DataFrame, keep: tuple[str, ...] = ("message_id",)) -> DataFrame:
+    """Typed bookings from JSON documents, one row per well-formed ``value``.
+
+    A value must be one complete JSON object whose top-level passengers and price are
+    numbers, or texts that hold them. Its other fields may be missing; nested
+    objects and further fields are not looked at. Other values give no row.
+    """
+    # A reader stops at the end of the first value it finds. Inside a list, and with
+    # something after it, text that follows an object makes the list invalid.
+    parsed = F.try_parse_json(F.concat(F.lit("["), F.col("value"), F.lit(", true]")))
+    documents = documents.select(*keep, parsed.alias("_parsed")).where(
+        F.coalesce(F.try_variant_get("_parsed", "$[1]", "boolean"), F.lit(False)))
+    fields = F.array(*[F.try_variant_get("_parsed", f"$[0].{name}", "string") for name in BOOKING_FIELDS])
+    split = documents.select(*keep, fields.alias("_fields")).where(booking_check(F.col("_fields")).isNull())
+    return split.select(*keep, *_typed_fields(F.col("_fields")))
+
+
 def booking_quarantine(lines: DataFrame) -> DataFrame:
     """Lines that fail validation, unchanged, with the first failed check.
 
@@ -174,6 +191,28 @@ def carrier_route_counts(bookings: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("num_bookings")))
 
 
+def booking_revenue_totals(bookings: DataFrame) -> DataFrame:
+    """Bookings, passengers and revenue per airline and route, per airline, per
+    route and overall.
+
+    ``level`` says what a row sums up, as an empty code is a code like any other. The
+    bookings are summed once per airline and route; all levels come from those sums.
+    """
+    route = ["departure_airport", "destination_airport"]
+    keys = ["carrier_code", *route]
+    fine = bookings.groupBy(*keys).agg(F.count(F.lit(1)).alias("num_bookings"), F.sum("nb_passengers").alias("passengers"),
+                                       F.sum("ticket_price").alias("total_price"))
+    columns = [[F.col(c) for c in group] for group in (keys, keys[:1], route, [])]
+    no_carrier, no_route = F.grouping("carrier_code") == 1, F.grouping("departure_airport") == 1
+    level = (F.when(no_carrier & no_route, "total").when(no_carrier, "route").when(no_route, "carrier")
+             .otherwise("carrier_route"))
+    return fine.groupingSets(columns, *keys).agg(
+        level.alias("level"), F.sum("num_bookings").cast("bigint").alias("num_bookings"),
+        F.coalesce(F.sum("passengers"), F.lit(0)).cast("bigint").alias("passengers"),
+        F.sum("total_price").cast("decimal(22,2)").alias("total_price")).select(
+        "level", *keys, "num_bookings", "passengers", "total_price")
+
+
 def booking_lead_time(bookings: DataFrame) -> DataFrame:
     """Calendar days from booking to departure per directed route.
 

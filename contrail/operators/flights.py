@@ -174,6 +174,28 @@ def delay_cause_minutes(rows: DataFrame) -> DataFrame:
                     (F.col("minutes") / F.col("_total")).alias("share")))
 
 
+def aircraft_delay_chains(flights: DataFrame) -> DataFrame:
+    """Where delays start, and how many flights of the same aircraft they make late.
+
+    ``flights`` are distinct eligible flights with their ``tail_num``, ``origin``,
+    ``dest``, ``unique_carrier`` and the scheduled time as ``scheduled``. A late flight
+    continues the delay of the one before it if the aircraft left from where that one
+    landed. Windows hold one aircraft's flights of one day.
+    """
+    day = calendar_date(*[F.col(c).cast("int") for c in ("year", "month", "day_of_month")])
+    aircraft_day = ["tail_num", "flight_date"]
+    order = Window.partitionBy(*aircraft_day).orderBy("scheduled", "line_id")
+    late = F.col("label") == 1.0
+    follows = F.lag(late).over(order) & (F.lag("dest").over(order) == F.col("origin"))
+    flights = (flights.where(~F.coalesce(F.col("tail_num").isin("", "NA", "0"), F.lit(True))).withColumn("flight_date", day)
+               .withColumn("_starts", (late & ~F.coalesce(follows, F.lit(False))).cast("int"))
+               .withColumn("_chain", F.sum("_starts").over(order)))
+    first = F.min_by(F.struct("line_id", "unique_carrier", "origin"), F.struct("scheduled", "line_id"))
+    return (flights.where(late).groupBy(*aircraft_day, "_chain")
+            .agg(first.alias("first"), F.count(F.lit(1)).alias("late_flights"), F.sum("dep_delay").alias("delay_minutes"))
+            .select("first.line_id", "first.unique_carrier", "tail_num", "flight_date", "first.origin", "late_flights", "delay_minutes"))
+
+
 def sentinel_delay_counts(features: DataFrame, sentinel: int = -1) -> DataFrame:
     """Eligible flights kept and dropped by removing a placeholder delay value."""
     is_sentinel = F.col("dep_delay") == sentinel

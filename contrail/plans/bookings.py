@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from contrail.operators import airports as ap
 from contrail.operators import bookings as bk
 from contrail.operators import flights as fl
+from contrail.operators.customers import add_customer_summaries, route_customers
+from contrail.operators.route_network import airport_importance
 from contrail.plans.flights import ELIGIBLE_CTE
 from contrail.session import fresh_folder
 from contrail.sources import tables
@@ -244,6 +246,27 @@ def carrier_route_counts_report(spark: SparkSession, data_dir: str) -> DataFrame
     return bk.carrier_route_counts(bk.parse_booking_lines(lines, keep=()))
 
 
+def booking_revenue_totals_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bookings, passengers and revenue at four levels, over several airlines' feed."""
+    lines = tables.read_table(spark, data_dir, "airline_booking_lines")
+    return bk.booking_revenue_totals(bk.parse_booking_lines(lines))
+
+
+def airport_importance_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Importance of every booked airport in the route network, with its city."""
+    importance = airport_importance(bk.route_counts(well_formed_bookings(spark, data_dir)))
+    cities = ap.airport_cities(tables.airports(spark, data_dir))
+    return importance.join(cities, "airport_code", "left").select(
+        "airport_code", F.coalesce("city", F.lit(ap.UNKNOWN_CITY)).alias("city"), "importance")
+
+
+def route_customers_daily_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated customers per route, per day and over seven days."""
+    store = fresh_folder(spark, "route-customers")
+    add_customer_summaries(tables.booking_lines(spark, data_dir), store)
+    return route_customers(spark, store)
+
+
 def booking_lead_time_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Days between booking and departure per directed route."""
     return bk.booking_lead_time(well_formed_bookings(spark, data_dir))

@@ -21,6 +21,7 @@ from contrail.operators import flights as fl
 from contrail.operators.delay_model import DelayModel
 from contrail.operators.evaluation import metric_columns, metrics_report_line
 from contrail.operators.keys import null_safe_join
+from contrail.operators.risk import delay_risk, fit_delay_risk, risk_fields
 from contrail.operators.scaling import fit_scaler, group_stats, standardize_by_group
 from contrail.operators.splits import split_name, split_thresholds
 from contrail.operators.svm import predict, train_linear_svm, train_linear_svm_by_group
@@ -149,9 +150,7 @@ def delay_model_year_holdout(rows: DataFrame, origin: str = "ORD", train_year: i
 
 def delay_model_year_holdout_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train on ORD 2007, evaluate on ORD 2008, print and return the metrics."""
-    sets, model = holdout_model(spark, data_dir)
-    result = evaluation_row(score_scaled(sets, model.weights)).checkpoint(eager=True) \
-        .select(*RESULT_COLUMNS)
+    result = delay_model_year_holdout(tables.flight_rows(spark, data_dir))
     for row in metrics_report_line(result).collect():
         print(row["line"])
     return result
@@ -259,13 +258,15 @@ def holdout_metrics_by_origin(eligible: DataFrame, train_year: int = 2007,
         F.count_if(test & (p == 0.0) & (y == 0.0)).alias("tn"),
         F.count_if(test & (p == 1.0) & (y == 0.0)).alias("fp"),
         F.count_if(test & (p == 0.0) & (y == 1.0)).alias("fn"))
-    return counts.select("origin", *RESULT_COLUMNS[:6], *metric_columns("test_rows"))
+    result = counts.select("origin", *RESULT_COLUMNS[:6], *metric_columns("test_rows")).checkpoint(eager=True)
+    scaled.unpersist()
+    return result
 
 
 def holdout_metrics_by_origin_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Year-holdout metrics of one model per origin airport."""
     eligible = fl.eligible_flights(tables.flight_rows(spark, data_dir), ("origin",))
-    return holdout_metrics_by_origin(eligible).checkpoint(eager=True)
+    return holdout_metrics_by_origin(eligible)
 
 
 # -- scoring with a saved model -----------------------------------------------
@@ -333,6 +334,20 @@ def saved_model_evaluation_report(spark: SparkSession, data_dir: str) -> DataFra
     return evaluate_saved_model(model, tables.flight_rows(spark, data_dir), 2008)
 
 
+def delay_risk_scores(rows: DataFrame, model_path: str, train_year: int = 2007, test_year: int = 2008) -> DataFrame:
+    """Learn one year's delay risks, save them, and score the next year's flights."""
+    flights = risk_fields(rows)
+    fit_delay_risk(flights.where(F.col("year") == train_year)).write.parquet(model_path)
+    model = rows.sparkSession.read.parquet(model_path)
+    return (delay_risk(flights.where(F.col("year") == test_year), model)
+            .select("line_id", "delay_probability", "label"))
+
+
+def delay_risk_scores_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Probability of a delay for every eligible flight of 2008, learned from 2007."""
+    return delay_risk_scores(tables.flight_rows(spark, data_dir), fresh_folder(spark, "delay-risk"))
+
+
 def score_flights(model: DelayModel, rows: DataFrame, keep=("line_id",)) -> DataFrame:
     """Prediction lines for every eligible flight, as the scoring stream writes them."""
     eligible = fl.eligible_flights(rows, ("flight_num", "origin", "dest",

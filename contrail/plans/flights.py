@@ -5,9 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from contrail.functions.parsing import int_text
 from contrail.operators import flights as fl
+from contrail.operators.archive import line_digest, load_flight_archive
 from contrail.operators.scaling import feature_stats, fit_scaler
 from contrail.schemas import FEATURES, HOLIDAY_CAP, HOLIDAYS
+from contrail.session import fresh_folder
 from contrail.sources import tables
 
 
@@ -19,6 +22,22 @@ def features(spark: SparkSession, data_dir: str) -> DataFrame:
     return fl.flight_features(tables.flight_rows(spark, data_dir))
 
 
+def flight_archive_load_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load all flight lines into a new typed archive; lines and flights per month."""
+    out = fresh_folder(spark, "flight-archive")
+    return load_flight_archive(tables.flight_rows(spark, data_dir), f"{out}/flights", f"{out}/quarantine")
+
+
+def aircraft_delay_chains_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Starts of delays per aircraft and day, with the late flights that follow."""
+    rows = tables.read_table(spark, data_dir, "airline_flight_rows")
+    rows = rows.withColumn("line_digest", line_digest()).withColumn("scheduled", int_text(F.col("crs_dep_time")))
+    keep = ("line_digest", "scheduled", "unique_carrier", "tail_num", "origin", "dest")
+    flights = fl.eligible_flights(rows, keep)
+    once = flights.groupBy("line_digest").agg(F.min_by(F.struct(*flights.columns), "line_id").alias("flight"))
+    return fl.aircraft_delay_chains(once.select("flight.*"))
+
+
 def parse_flight_rows_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flight rows without header lines, with the delay jobs' fields typed."""
     return fl.parse_flight_rows(tables.flight_rows(spark, data_dir))

@@ -55,6 +55,13 @@ BOOKING_LINE_SCHEMA = StructType([
     StructField("value", StringType(), False),
 ])
 
+# Schema of bookings that arrive as JSON documents, one per row.
+JSON_BOOKING_SCHEMA = StructType([
+    StructField("message_id", LongType(), False),
+    StructField("arrived_at", TimestampType(), False),
+    StructField("value", StringType(), False),
+])
+
 # Schema of recorded flight feed rows: intake id, file name and 29 text fields.
 FLIGHT_ROW_SCHEMA = StructType(
     [StructField("line_id", LongType(), False),

@@ -10,7 +10,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings that suit every job in this library: adaptive execution re-plans
 # joins and shuffle sizes at runtime, splits skewed partitions, and the session
@@ -91,3 +91,14 @@ def lasting_folder(spark: SparkSession, name: str) -> str:
 def fresh_folder(spark: SparkSession, name: str) -> str:
     """A new, unused folder path below the checkpoint root for one job run."""
     return f"{checkpoint_root(spark).rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def kept_table(df: DataFrame, name: str) -> DataFrame:
+    """Write a table to the shared folder and read it back.
+
+    Repeated steps need this: unlike a checkpoint, a table tells the planner its true
+    size, where estimates would multiply with every join.
+    """
+    path = fresh_folder(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
