@@ -98,7 +98,8 @@ def _bit_table(counts: DataFrame, least: int) -> np.ndarray:
     place = F.shiftrightunsigned("phrase", 64 - TABLE_BITS)
     cells = (counts.groupBy("phrase").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
              .select(F.shiftright(place, 6).cast("int").alias("cell"), (place % 64).cast("int").alias("bit"))
-             .groupBy("cell").agg(F.expr("bit_or(shiftleft(1L, bit))").alias("bits")).toArrow())
+             .groupBy("cell").agg(F.expr("bit_or(shiftleft(1L, bit))").alias("bits")))
+    cells = stored(cells, "frequent-phrases").toArrow()  # frees the counts' shuffle files before the second pass
     table = np.zeros(2 ** (TABLE_BITS - 6), np.uint64)
     table[cells["cell"].to_numpy()] = cells["bits"].to_numpy().view(np.uint64)
     return table
