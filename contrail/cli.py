@@ -138,7 +138,8 @@ def main(argv: list[str] | None = None) -> int:
         trigger = ({"availableNow": True} if args.once
                    else {"processingTime": f"{args.seconds} seconds"})
         if args.per_file_scaling:
-            query = sf.start_per_file_scoring(rows, model.weights, args.output, checkpoint, trigger)
+            query = sf.start_per_file_scoring(rows, model.weights, args.output, checkpoint, trigger,
+                                              whole_files=True)
         else:
             query = sf.start_scoring(rows, model, args.output, checkpoint, trigger)
         query.awaitTermination()
