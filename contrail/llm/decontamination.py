@@ -17,7 +17,8 @@ occurrence of a window.
 Null and empty documents have no words and no hits; null and empty items match
 nothing, and neither do items with a null id. Repeated items count by their
 distinct ids. Documents are told apart by id: rows that share one are reported
-as one, with the words of the longest. Without documents or items the result has
+as one, with the words of the longest. Documents without an id show no hits: number
+the rows first (see ``tables.numbered``) if ids may be missing. Without documents or items the result has
 no rows or no hits.
 """
 

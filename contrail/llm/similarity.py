@@ -26,7 +26,9 @@ end there.
 Which n-grams are taken for common only affects speed, never the result.
 
 Null and empty texts have empty sets and no links. Documents are told apart by
-id; of rows that share an id, the class is that of all their texts together.
+id; of rows that share an id, the class is that of all their texts together. Rows
+without an id have no class: number the rows first (see ``tables.numbered``) if ids
+may be missing.
 """
 
 from __future__ import annotations
