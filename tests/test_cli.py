@@ -70,6 +70,10 @@ def test_train_and_holdout_jobs_from_csv(spark, scratch):
     lines = [r.value for r in spark.read.text(os.path.join(predictions, "lines")).collect()]
     assert len(lines) == 250
     assert all(":prediction for delay= " in line for line in lines)
+    per_file = os.path.join(scratch, "per-file")
+    assert main(["score-stream", src, model, per_file, "--per-file-scaling", "--once"]) == 0
+    scored = spark.read.text(os.path.join(per_file, "lines")).groupBy("feed_file").count().collect()
+    assert {r["feed_file"]: r["count"] for r in scored} == {"2007.csv": 150, "2008.csv.bz2": 100}
 
 
 def test_route_and_token_streams_over_a_watched_folder(spark, scratch):
