@@ -10,14 +10,16 @@ or broken off and started again, leaves them as one complete load would.
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from contrail.functions.parsing import calendar_date, int_text, na_to_null
 from contrail.operators.flights import not_header
 from contrail.schemas import FLIGHT_FIELDS
+from contrail.session import kept_table
 
 TEXT_FIELDS = ("unique_carrier", "tail_num", "origin", "dest", "cancellation_code")
+MONTH_PARTS = 32
 
 
 def line_digest(columns: tuple[str, ...] = FLIGHT_FIELDS) -> Column:
@@ -25,26 +27,42 @@ def line_digest(columns: tuple[str, ...] = FLIGHT_FIELDS) -> Column:
     return F.unhex(F.sha2(F.to_json(F.struct(*columns), {"ignoreNullFields": "false"}), 256))
 
 
-def _existing(spark: SparkSession, path: str) -> DataFrame | None:
+def _existing(rows: DataFrame, path: str) -> DataFrame | None:
     try:
-        return spark.read.parquet(path)
+        return rows.sparkSession.read.schema(rows.schema).parquet(path)
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
         return None
 
 
-def _add_missing(rows: DataFrame, path: str, keys: list[str], partitions: list[str]) -> None:
-    there = _existing(rows.sparkSession, path)
+def _add(rows: DataFrame, path: str, there: DataFrame | None, keys: list[str], partitions: list[str]) -> None:
+    """Append those of ``rows`` whose keys are not ``there`` yet."""
     if there is not None:
         rows = rows.join(there.select(*keys), keys, "left_anti")
         if rows.isEmpty():
             return
-    # Rows of a partition go to few files, and a large partition to several tasks.
-    rows = rows.hint("rebalance", *[F.col(c) for c in partitions]) if partitions else rows
+        # The join has mixed the months again: those of a partition go to few files.
+        rows = rows.hint("rebalance", *[F.col(c) for c in partitions]) if partitions else rows
     rows.write.mode("append").partitionBy(*partitions).parquet(path)
 
 
+def distinct_flights(lines: DataFrame) -> DataFrame:
+    """Typed flights of datable lines, one for all equal lines.
+
+    The wide rows move once: each month is dealt to ``MONTH_PARTS`` groups by the
+    lines' digests, so that equal lines meet in the task that also writes their month.
+    Nothing is sorted before that, where a task may hold far more than its memory.
+    """
+    typed = [(na_to_null(F.col(c)) if c in TEXT_FIELDS else int_text(F.col(c))).alias(c) for c in FLIGHT_FIELDS]
+    place = ["year", "month", "_part"]
+    flights = (lines.select(*typed, line_digest().alias("line_digest"))
+               .withColumn("_part", F.pmod(F.xxhash64("line_digest"), F.lit(MONTH_PARTS))).repartition(*place))
+    return (flights.groupBy(*place, "line_digest")
+            .agg(*[F.first(c).alias(c) for c in FLIGHT_FIELDS if c not in place])
+            .select(*FLIGHT_FIELDS, "line_digest"))
+
+
 def load_flight_archive(rows: DataFrame, archive: str, quarantine: str) -> DataFrame:
     """Load flight lines; return ``(year, month, lines_read, flights_written)``.
 
@@ -55,17 +73,19 @@ def load_flight_archive(rows: DataFrame, archive: str, quarantine: str) -> DataF
     lines = rows.where(not_header())
     year, month, day = (int_text(F.col(c)) for c in ("year", "month", "day_of_month"))
     lines = lines.withColumn("_dated", calendar_date(year, month, day).isNotNull())
-    typed = [(na_to_null(F.col(c)) if c in TEXT_FIELDS else int_text(F.col(c))).alias(c) for c in FLIGHT_FIELDS]
-    flights = (lines.where("_dated").select(line_digest().alias("line_digest"), F.struct(*typed).alias("flight"))
-               .groupBy("line_digest").agg(F.first("flight").alias("flight"), F.count(F.lit(1)).alias("lines"))
-               .checkpoint(eager=True))
-    _add_missing(flights.select("flight.*", "line_digest"), archive, ["year", "month", "line_digest"], ["year", "month"])
+    flights = distinct_flights(lines.where("_dated"))
+    there = _existing(flights, archive)
+    if there is not None:
+        flights = kept_table(flights, "flight-load")  # compared with the archive, then counted
+    _add(flights, archive, there, ["year", "month", "line_digest"], ["year", "month"])
+    if there is None:
+        flights = _existing(flights, archive)  # a new archive holds the flights of this load alone
     undated = lines.where(~F.col("_dated")).drop("_dated")
     identity = F.struct(F.col("line_id"), line_digest(("src_file", *FLIGHT_FIELDS)))
-    _add_missing(undated.withColumn("line_digest", F.unhex(F.sha2(F.to_json(identity), 256))), quarantine, ["line_digest"], [])
-    loaded = flights.groupBy("flight.year", "flight.month").agg(
-        F.sum("lines").alias("lines_read"), F.count(F.lit(1)).alias("flights_written"))
-    aside = undated.agg(F.count(F.lit(1)).alias("lines_read")).where("lines_read > 0").select(
-        F.lit(None).cast("int").alias("year"), F.lit(None).cast("int").alias("month"), "lines_read",
-        F.lit(0).cast("long").alias("flights_written"))
-    return loaded.unionByName(aside)
+    undated = undated.withColumn("line_digest", F.unhex(F.sha2(F.to_json(identity), 256)))
+    _add(undated, quarantine, _existing(undated, quarantine), ["line_digest"], [])
+    read = lines.groupBy(F.when(F.col("_dated"), year).alias("year"), F.when(F.col("_dated"), month).alias("month")).agg(
+        F.count(F.lit(1)).alias("lines_read"))
+    written = flights.groupBy("year", "month").agg(F.count(F.lit(1)).alias("flights_written"))
+    return read.join(written, ["year", "month"], "left").select(
+        "year", "month", "lines_read", F.coalesce("flights_written", F.lit(0)).cast("long").alias("flights_written"))

@@ -17,7 +17,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from contrail.operators import bookings as bk
-from contrail.operators.archive import load_flight_archive
+from contrail.operators.archive import distinct_flights, load_flight_archive
 from contrail.operators.customers import add_customer_summaries, route_customers
 from contrail.operators.flights import eligible_flights
 from contrail.operators.route_network import airport_importance
@@ -57,6 +57,19 @@ def test_archive_can_be_loaded_again(spark, scratch):
     assert "month=4" in os.listdir(f"{scratch}/flights/year=2008")
 
 
+def test_archive_rows_move_once_and_are_not_sorted_before(spark, capsys):
+    distinct_flights(spark.createDataFrame([flight(0, "a"), flight(1, "b")], FLIGHT_ROW_SCHEMA)).explain()
+    plan = capsys.readouterr().out  # from the last step down to the first
+    assert plan.count("Exchange") == 1 and "Sort" not in plan.split("Exchange")[1]
+
+
+def test_archive_without_datable_lines_can_be_loaded_again(spark, scratch):
+    rows = spark.createDataFrame([flight(0, "a", month=None)], FLIGHT_ROW_SCHEMA)
+    for _ in range(2):
+        loaded = load_flight_archive(rows, f"{scratch}/flights", f"{scratch}/aside").collect()
+        assert [tuple(r) for r in loaded] == [(None, None, 1, 0)]
+
+
 def test_delay_risk_depends_on_the_schedule_alone(spark, data_root, scratch):
     rows = spark.read.parquet(f"{data_root}/sf0.01/flight_rows.parquet")
     scores = {r["line_id"]: r for r in delay_model.delay_risk_scores(rows, f"{scratch}/model").collect()}
