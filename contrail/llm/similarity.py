@@ -13,7 +13,9 @@ counted fragment by fragment and summed per pair:
 2. The leading fragment holds the start of each set, just long enough that linked
    sets must share a known number of n-grams in it, even if only a first part is
    read of the smaller one. Sets that share fewer with all others together are
-   done: they have no link.
+   done: they have no link. This is done twice. The first order only knows n-grams
+   that are common among neighbouring documents. The second one knows which n-grams
+   no other remaining set has, and puts them first.
 3. For every n-gram of the leading fragment, sets are compared with one chosen
    member. Each set proposes the member with which it shares most. Links found
    so join large groups of near copies without comparing all their pairs.
@@ -49,6 +51,7 @@ PERCENT = 75
 FRAGMENT_BITS = 3
 EARLY_FRAGMENTS = 2
 MOST_COMMON = 2**17
+MOST_TABLE_BITS = 29
 ROUNDS = 2
 COPY_PARTS = 16
 
@@ -115,9 +118,10 @@ def leading_of_smaller(n: Column) -> Column:
     return n - F.ceil(n * (2 * PERCENT) / (100 + PERCENT)) + least_shared(n)
 
 
-def _leading_fragments(common: np.ndarray):
+def _leading_fragments(common: np.ndarray, table: np.ndarray | None = None):
     """Rows ``(id, n, digest, check, grams)``: the set's size, two sums that
-    tell sets apart, and its leading fragment in the global order."""
+    tell sets apart, and its leading fragment in the global order. N-grams whose bit
+    is not set in ``table`` come first, those in ``common`` last."""
     order = np.argsort(common)
     known = common[order]
 
@@ -130,12 +134,16 @@ def _leading_fragments(common: np.ndarray):
                 values = np.append(np.concatenate(sets), np.uint64(0))
                 place = np.searchsorted(known, values).clip(max=max(len(known) - 1, 0))
                 often = known[place] == values if len(known) else np.zeros(len(values), bool)
+                late = np.zeros(len(values), np.int64)
+                late[often] = len(known) - order[place[often]]
+                if table is not None:
+                    late = (late + 1) * _held(table, values)
                 first = []
                 for s, start, size in zip(sets, starts, n):
                     if size:
-                        late = often[start: start + size]
-                        if late.any():
-                            s = np.concatenate([s[~late], s[late][np.argsort(-order[place[start: start + size][late]])]])
+                        own = late[start: start + size]
+                        if own.any():
+                            s = s[np.argsort(own, kind="stable")]
                         s = s[: leading(int(size))]
                     first.append(s)
                 sums = [np.where(n > 0, np.add.reduceat(mixed(values * np.uint64(k)), starts), np.uint64(0))
@@ -146,6 +154,45 @@ def _leading_fragments(common: np.ndarray):
     return run
 
 
+def _bit_table(grams: DataFrame) -> np.ndarray:
+    """One bit for each range of n-grams, set where ``grams`` has one. At most one
+    bit in eight is set, unless the table would pass ``MOST_TABLE_BITS``."""
+    bits = min(max((8 * grams.count()).bit_length(), 6), MOST_TABLE_BITS)
+    place = F.shiftrightunsigned("gram", 64 - bits)
+    cells = (grams.select(F.shiftright(place, 6).cast("int").alias("cell"), (place % 64).cast("int").alias("bit"))
+             .groupBy("cell").agg(F.expr("bit_or(shiftleft(1L, bit))").alias("bits")).toArrow())
+    table = np.zeros(2 ** (bits - 6), np.uint64)
+    table[cells["cell"].to_numpy()] = cells["bits"].to_numpy().view(np.uint64)
+    return table
+
+
+def _held(table: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Whether the bit of each n-gram is set in ``table``."""
+    bit = hashes >> np.uint64(65 - (64 * len(table)).bit_length())
+    return (table[bit >> np.uint64(6)] >> (bit & np.uint64(63)) & np.uint64(1)).astype(bool)
+
+
+def _all_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for block in words(batch.column(0)):
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(_sets(block)).view(np.int64))], ["gram"])
+
+
+def _postings(table: np.ndarray):
+    """Rows ``(gram, place, id, n)`` for the n-grams whose bit is set in ``table``."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids, n, grams = batch.columns
+            sizes = grams.value_lengths().to_numpy()
+            grams = grams.flatten().to_numpy()
+            row = np.repeat(np.arange(len(sizes)), sizes)
+            at = np.flatnonzero(_held(table, grams.view(np.uint64)))
+            row, place = row[at], at - (np.cumsum(sizes) - sizes)[row[at]]
+            yield pa.RecordBatch.from_arrays([pa.array(grams[at]), pa.array(place.astype(np.int32)),
+                                              ids.take(pa.array(row)), n.take(pa.array(row))], ["gram", "place", "id", "n"])
+    return run
+
+
 def _segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Rows ``(id, n, total, fragment, grams)``: each set cut at fixed n-gram
     hashes. Size and total tell apart the texts of rows that share an id."""
@@ -220,15 +267,34 @@ def _with_component(postings: DataFrame, components: DataFrame) -> DataFrame:
             .withColumn("component", F.coalesce("component", "id")))
 
 
+def _possible(sets: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The n-grams that leading fragments share, ``(gram, place, id, n)``, and the
+    ids of the sets that share enough of them to have a link."""
+    sets = sets.select("id", "n", "grams")
+    read_first = F.col("place") < leading_of_smaller(F.col("n"))
+    shared = stored(sets.select(F.posexplode("grams").alias("place", "gram"), "n")
+                    .groupBy("gram").agg(F.count(F.lit(1)).alias("sets"), F.max(read_first).alias("read"))
+                    .where("sets > 1 and read").select("gram"), "shared-grams")
+    # Most n-grams stand in one set only. The bit table keeps them out of the join's shuffle.
+    kind = sets.schema["id"].dataType.simpleString()
+    postings = stored(sets.mapInArrow(_postings(_bit_table(shared)), f"gram long, place int, id {kind}, n long")
+                      .join(shared, "gram"), "shared-postings")
+    # A set's partner in a link may be smaller, down to PERCENT of its size.
+    smallest = F.expr(f"({PERCENT} * n + 99) div 100")
+    possible = postings.groupBy("id").agg(F.count(F.lit(1)).alias("k"), F.min("n").alias("n")).where(
+        F.col("k") >= least_shared(smallest)).select("id")
+    return postings, stored(possible, "possible-ids")
+
+
 def similar_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """``(id, n_shingles, component_id)`` for every document id."""
     docs = docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text"))
     kind = docs.schema["id"].dataType.simpleString()
     common = (docs.select("text").mapInArrow(_frequent, "gram long, n long").groupBy("gram")
               .agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "gram").limit(MOST_COMMON).toPandas())
+    common = common["gram"].to_numpy(np.int64).view(np.uint64)
     sets = stored(docs.mapInArrow(
-        _leading_fragments(common["gram"].to_numpy(np.int64).view(np.uint64)),
-        f"id {kind}, n long, digest long, check long, grams array<long>"), "leading-fragments")
+        _leading_fragments(common), f"id {kind}, n long, digest long, check long, grams array<long>"), "leading-fragments")
 
     # Many copies of one text are dealt to several tasks, each of which finds the
     # smallest id of its own copies first.
@@ -243,17 +309,15 @@ def similar_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     # often broadcasts them and leaves the wide side of the join where it is.
     # Only the copied text goes; other texts of its id may have links of their own.
     copied = stored(copies.select("id", *same).distinct(), "copied-ids")
-    postings = (sets.join(copied, ["id", *same], "left_anti")
-                .select(F.posexplode("grams").alias("place", "gram"), "id", "n"))
-    read_first = F.col("place") < leading_of_smaller(F.col("n"))
-    shared = (postings.groupBy("gram").agg(F.count(F.lit(1)).alias("sets"), F.max(read_first).alias("read"))
-              .where("sets > 1 and read").select("gram"))
-    postings = stored(postings.join(shared, "gram"), "shared-grams")
-    # A set's partner in a link may be smaller, down to PERCENT of its size.
-    smallest = F.expr(f"({PERCENT} * n + 99) div 100")
-    possible = postings.groupBy("id").agg(F.count(F.lit(1)).alias("k"), F.min("n").alias("n")).where(
-        F.col("k") >= least_shared(smallest)).select("id")
-    possible = stored(possible, "possible-ids")
+    possible = _possible(sets.join(copied, ["id", *same], "left_anti"))[1]
+
+    # Among the sets that are left, n-grams of one set alone now come first. Texts with
+    # many edits of their own then share too little of their leading fragments.
+    docs = docs.join(possible, "id", "left_semi")
+    table = _bit_table(stored(docs.select("text").mapInArrow(_all_grams, "gram long").groupBy("gram")
+                              .agg(F.count(F.lit(1)).alias("sets")).where("sets > 1").select("gram"), "repeated-grams"))
+    again = docs.mapInArrow(_leading_fragments(common, table), sets.schema)
+    postings, possible = _possible(again.join(copied, ["id", *same], "left_anti"))
     postings = stored(postings.join(possible, "id", "left_semi"), "postings")
     segments = stored(docs.join(possible, "id", "left_semi")
                       .mapInArrow(_segments, f"id {kind}, n long, total long, fragment int, grams array<long>"), "segments")
@@ -263,7 +327,8 @@ def similar_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     for seed in range(ROUNDS):
         linked = links.select(F.explode(F.array("a", "b")).alias("id")).groupBy("id").agg(F.count(F.lit(1)).alias("links"))
         split = _with_component(postings, components).join(linked, "id", "left")
-        order = F.struct(-F.coalesce("links", F.lit(0)), seeded_hash(seed, F.col("id")), F.col("id"))
+        # The fewer n-grams of its own stand before a shared one, the closer a set is to all others.
+        order = F.struct("place", -F.coalesce("links", F.lit(0)), seeded_hash(seed, F.col("id")), F.col("id"))
         chosen = (split.groupBy("gram").agg(
             F.min_by(F.struct("id", "n", "place", "component"), order).alias("to"),
             F.min("component").alias("low"), F.max("component").alias("high"))

@@ -389,6 +389,30 @@ def test_texts_that_share_a_passage_are_not_compared(spark, monkeypatch):
     assert result == {**{i: i for i in range(300)}, 300: 0} and sum(compared) < 30
 
 
+def test_copies_with_many_edits_are_not_compared(spark, monkeypatch):
+    """Made-up copies of one text, each with edits of its own that leave no two similar.
+    They lie two to a partition, so that none of their n-grams is common near by."""
+    text = [f"w{i}" for i in range(200)]
+    copies = [[f"e{i}x{k}" if (k + i) % 15 == 0 else w for k, w in enumerate(text)] for i in range(40)]
+    copies.append([*copies[0][:-1], "changed"])
+    rows = [(i, " ".join(t)) for i, t in enumerate(copies)]
+    docs = spark.createDataFrame(spark.sparkContext.parallelize(rows, 21), "doc_id long, text string")
+    compared, plain = [], similarity._linked
+
+    def counted(pairs, segments):
+        compared.append(pairs.count())
+        return plain(pairs, segments)
+
+    monkeypatch.setattr(similarity, "_linked", counted)
+    result = {r["id"]: r["component_id"] for r in similarity.similar_documents(docs).collect()}
+    grams = [{tuple(t[k: k + 5]) for k in range(196)} for t in copies]
+    linked = {(a, b) for a in range(41) for b in range(a) if 4 * len(grams[a] & grams[b]) >= 3 * len(grams[a] | grams[b])}
+    classes = {i: i for i in range(41)}
+    for a, b in sorted(linked):
+        classes[a] = min(classes[a], classes[b])
+    assert result == classes and (40, 0) in linked and sum(compared) < 100
+
+
 def test_rows_are_numbered_alike_on_every_reading(spark, scratch):
     spark.range(1000).repartition(7).write.parquet(f"{scratch}/rows")
     whole = spark.read.parquet(f"{scratch}/rows")
