@@ -52,6 +52,7 @@ FRAGMENT_BITS = 3
 EARLY_FRAGMENTS = 2
 MOST_COMMON = 2**17
 MOST_TABLE_BITS = 29
+SETS_AT_ONCE = 500
 ROUNDS = 2
 COPY_PARTS = 16
 
@@ -134,7 +135,7 @@ def _leading_fragments(common: np.ndarray, table: np.ndarray | None = None):
                 values = np.append(np.concatenate(sets), np.uint64(0))
                 place = np.searchsorted(known, values).clip(max=max(len(known) - 1, 0))
                 often = known[place] == values if len(known) else np.zeros(len(values), bool)
-                late = np.zeros(len(values), np.int64)
+                late = np.zeros(len(values), np.int32)
                 late[often] = len(known) - order[place[often]]
                 if table is not None:
                     late = (late + 1) * _held(table, values)
@@ -182,14 +183,16 @@ def _postings(table: np.ndarray):
     """Rows ``(gram, place, id, n)`` for the n-grams whose bit is set in ``table``."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, n, grams = batch.columns
-            sizes = grams.value_lengths().to_numpy()
-            grams = grams.flatten().to_numpy()
-            row = np.repeat(np.arange(len(sizes)), sizes)
-            at = np.flatnonzero(_held(table, grams.view(np.uint64)))
-            row, place = row[at], at - (np.cumsum(sizes) - sizes)[row[at]]
-            yield pa.RecordBatch.from_arrays([pa.array(grams[at]), pa.array(place.astype(np.int32)),
-                                              ids.take(pa.array(row)), n.take(pa.array(row))], ["gram", "place", "id", "n"])
+            for first in range(0, batch.num_rows, SETS_AT_ONCE):
+                ids, n, grams = batch.slice(first, SETS_AT_ONCE).columns
+                sizes = grams.value_lengths().to_numpy()
+                grams = grams.flatten().to_numpy()
+                row = np.repeat(np.arange(len(sizes)), sizes)
+                at = np.flatnonzero(_held(table, grams.view(np.uint64)))
+                row, place = row[at], at - (np.cumsum(sizes) - sizes)[row[at]]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(grams[at]), pa.array(place.astype(np.int32)), ids.take(pa.array(row)), n.take(pa.array(row))],
+                    ["gram", "place", "id", "n"])
     return run
 
 
