aircraft_delay_chains: move each flight once

Symptom: the job shuffled about five times the size of the flight table it read.
Evidence: on 800,000 rows (0.02 GB) it wrote 107 MB of shuffle in two exchanges: whole feature rows to drop repeated lines, then the flights again by aircraft and day.
Fix: equal lines name the same aircraft and day, so one exchange by aircraft and day serves both steps; unnamed aircraft and unused fields are dropped before it.
Effect: at 1 GB of input CPU 398 -> 260 s, shuffle 1.11 -> 0.31 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.20 GB, longest task 27 -> 14 s, peak JVM execution memory of a task 185 -> 239 MB; at 6 GB of input CPU 1149 -> 871 s, shuffle 6.88 -> 1.83 GB, spill 0.00 -> 0.00 GB, read 1.20 -> 1.20 GB, longest task 45 -> 35 s, peak JVM execution memory of a task 503 -> 445 MB; with hot keys, at 1 GB of input CPU 352 -> 300 s, shuffle 1.11 -> 0.30 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.20 GB, longest task 19 -> 16 s, peak JVM execution memory of a task 185 -> 237 MB.

@@ -177,21 +177,35 @@ def delay_cause_minutes(rows: DataFrame) -> DataFrame:
 def aircraft_delay_chains(flights: DataFrame) -> DataFrame:
     """Where delays start, and how many flights of the same aircraft they make late.
 
-    ``flights`` are distinct eligible flights with their ``tail_num``, ``origin``,
-    ``dest``, ``unique_carrier`` and the scheduled time as ``scheduled``. A late flight
-    continues the delay of the one before it if the aircraft left from where that one
-    landed. Windows hold one aircraft's flights of one day.
+    ``flights`` are eligible flights with their ``tail_num``, ``origin``, ``dest``,
+    ``unique_carrier``, the scheduled time as ``scheduled`` and the ``line_digest``. Lines
+    with one digest are one flight, under their least id; lines without an id are left
+    out. A late flight continues the delay of the one before it if the aircraft left from
+    where that one landed.
+
+    Equal lines name the same aircraft and day, so rows move once, to the task that drops
+    the repeats and follows the aircraft. A flight on time only takes its place in the
+    day; its other fields stay behind. Windows hold one aircraft's flights of one day.
     """
     day = calendar_date(*[F.col(c).cast("int") for c in ("year", "month", "day_of_month")])
     aircraft_day = ["tail_num", "flight_date"]
-    order = Window.partitionBy(*aircraft_day).orderBy("scheduled", "line_id")
     late = F.col("label") == 1.0
-    follows = F.lag(late).over(order) & (F.lag("dest").over(order) == F.col("origin"))
-    flights = (flights.where(~F.coalesce(F.col("tail_num").isin("", "NA", "0"), F.lit(True))).withColumn("flight_date", day)
-               .withColumn("_starts", (late & ~F.coalesce(follows, F.lit(False))).cast("int"))
-               .withColumn("_chain", F.sum("_starts").over(order)))
+    if_late = [F.when(late, F.col(c)).alias(c) for c in ("unique_carrier", "origin", "dest", "dep_delay")]
+    named = ~F.coalesce(F.col("tail_num").isin("", "NA", "0"), F.lit(True))
+    # Half of a SHA-256 digest still tells all lines apart.
+    flights = (flights.where(named & F.col("line_id").isNotNull())
+               .select("tail_num", day.alias("flight_date"), "scheduled", "line_id", late.alias("late"), *if_late,
+                       F.substring("line_digest", 1, 16).alias("digest"))
+               .repartition(*aircraft_day))
+    repeats = Window.partitionBy(*aircraft_day, "digest").orderBy("line_id")
+    once = flights.withColumn("_copy", F.row_number().over(repeats)).where("_copy = 1").drop("_copy", "digest")
+
+    order = Window.partitionBy(*aircraft_day).orderBy("scheduled", "line_id")
+    follows = F.lag("late").over(order) & (F.lag("dest").over(order) == F.col("origin"))
+    chains = (once.withColumn("_starts", (F.col("late") & ~F.coalesce(follows, F.lit(False))).cast("int"))
+              .withColumn("_chain", F.sum("_starts").over(order)))
     first = F.min_by(F.struct("line_id", "unique_carrier", "origin"), F.struct("scheduled", "line_id"))
-    return (flights.where(late).groupBy(*aircraft_day, "_chain")
+    return (chains.where("late").groupBy(*aircraft_day, "_chain")
             .agg(first.alias("first"), F.count(F.lit(1)).alias("late_flights"), F.sum("dep_delay").alias("delay_minutes"))
             .select("first.line_id", "first.unique_carrier", "tail_num", "flight_date", "first.origin", "late_flights", "delay_minutes"))
 

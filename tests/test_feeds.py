@@ -15,6 +15,7 @@ from decimal import Decimal
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from contrail.operators import bookings as bk
 from contrail.operators.archive import distinct_flights, load_flight_archive
@@ -263,3 +264,30 @@ def test_delay_chains_follow_each_aircraft(spark, data_root, folder):
     found = flights.aircraft_delay_chains_report(spark, f"{data_root}/{folder}").collect()
     assert {r["line_id"]: list(r)[1:] for r in found} == expected and len(found) == len(expected)
     assert sum(r["late_flights"] for r in found) == late_flights
+
+
+def test_delay_chains_count_repeated_lines_once_and_move_rows_once(spark, scratch, capsys):
+    late = {"tail_num": "N1", "dep_delay": "20", "unique_carrier": "AA", "flight_num": "7"}
+    rows = [flight(1, "a", crs_dep_time="900", origin="ORD", dest="JFK", **late),
+            flight(2, "a", crs_dep_time="1000", origin="JFK", dest="BOS", **late),
+            # The repeats of lines 1 and 2 would end the delay if they stood between the others.
+            flight(3, "b", crs_dep_time="900", origin="ORD", dest="JFK", **late),
+            flight(4, "b", crs_dep_time="1000", origin="JFK", dest="BOS", **late),
+            flight(5, "b", crs_dep_time="1000", origin="BOS", dest="LAX", **late),
+            # On time, so that the next one starts a delay of its own.
+            flight(6, "b", crs_dep_time="1100", origin="LAX", dest="ORD", **late | {"dep_delay": "0"}),
+            flight(7, "b", crs_dep_time="1200", origin="ORD", dest=None, **late),
+            flight(8, "b", crs_dep_time="1300", origin=None, dest="ORD", **late),
+            # Equal but for a field that no chain reads: two flights.
+            flight(9, "b", crs_dep_time="900", **late | {"tail_num": "N2"}),
+            flight(10, "b", crs_dep_time="900", **late | {"tail_num": "N2", "flight_num": "8"}),
+            *[flight(11 + i, "b", **late | {"tail_num": t}) for i, t in enumerate((None, "", "NA", "0"))],
+            (None, *flight(15, "b", **late | {"tail_num": "N3"})[1:])]
+    schema = StructType([StructField(f.name, f.dataType) for f in FLIGHT_ROW_SCHEMA])
+    spark.createDataFrame(rows, schema).write.parquet(f"{scratch}/airline_flight_rows.parquet")
+    found = flights.aircraft_delay_chains_report(spark, scratch)
+    found.explain()
+    plan = capsys.readouterr().out  # from the last step down to the first
+    assert plan.count("Exchange") == 1 and "Sort" not in plan.split("Exchange")[1]
+    assert {(r["line_id"], r["late_flights"], r["delay_minutes"]) for r in found.collect()} == {
+        (1, 3, 60), (7, 1, 20), (8, 1, 20), (9, 1, 20), (10, 1, 20)}
