@@ -152,30 +152,23 @@ def _merged(counts: DataFrame) -> DataFrame:
     """Every phrase of two words or more with ``lefts`` and ``rights``, the counts of
     its first and last 1, 2, ... words, and ``extended``, the largest count of a phrase
     that holds it and one word more."""
-    stream = lambda size: counts.where(F.col("size") == size).select("lang", "phrase", "n")
+    stream = lambda size: counts.where(F.col("size") == size).select("lang", "phrase", "n", F.lit(size).alias("size"))
     without_last, without_first = F.expr("substring_index(phrase, ' ', size - 1)"), F.expr("substr(phrase, instr(phrase, ' ') + 1)")
     shorter = stream(1).select("*", F.array("n").alias("lefts"), F.array("n").alias("rights"))
-    levels = []
+    merged = None
     for size in range(2, LONGEST + 1):
-        own = stream(size).withColumn("size", F.lit(size))
         part = lambda c: shorter.select("lang", F.col("phrase").alias("part"), F.col(c).alias(f"_{c}"))
-        own = (own.withColumn("part", without_last).join(part("lefts").hint("merge"), ["lang", "part"])
+        own = (stream(size).withColumn("part", without_last).join(part("lefts").hint("merge"), ["lang", "part"])
                .withColumn("part", without_first).join(part("rights").hint("merge"), ["lang", "part"])
                .select("lang", "phrase", "size", "n", F.array_append("_lefts", F.col("n")).alias("lefts"),
                        F.array_append("_rights", F.col("n")).alias("rights")))
-        levels.append(own)
-        shorter = own
-    merged = None
-    for own, longer in zip(levels, [*levels[1:], None]):
-        if longer is None:
+        if size == LONGEST:
             own = own.withColumn("extended", F.lit(0).cast("long"))
         else:
-            extended = None
-            for part in (without_last, without_first):
-                most = longer.select("lang", part.alias("phrase"), "n").groupBy("lang", "phrase").agg(F.max("n").alias("most"))
-                extended = most if extended is None else extended.unionByName(most)
-            extended = extended.groupBy("lang", "phrase").agg(F.max("most").alias("extended"))
-            own = own.join(extended.hint("merge"), ["lang", "phrase"], "left").fillna(0, ["extended"])
+            shorter = stored(own, "merged-phrases")  # read three times: here, and twice by the phrases one word longer
+            extended = (stream(size + 1).select("lang", F.explode(F.array(without_last, without_first)).alias("phrase"), "n")
+                        .groupBy("lang", "phrase").agg(F.max("n").alias("extended")))
+            own = shorter.join(extended.hint("merge"), ["lang", "phrase"], "left").fillna(0, ["extended"])
         merged = own if merged is None else merged.unionByName(own)
     return merged
 

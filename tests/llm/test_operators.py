@@ -446,3 +446,15 @@ def test_whole_pipeline(spark, scratch):
     shards = Counter(r["shard"] for r in placed)
     assert max(shards.values()) - min(shards[i] for i in range(16)) <= 1
     assert corpus_pipeline.run(spark, empty).count() == 0
+
+
+def test_phrases_are_joined_once_to_each_of_their_parts(spark, capsys):
+    counts = spark.createDataFrame([("und", 1, "a", 90), ("und", 1, "b", 80), ("und", 1, "c", 70), ("und", 2, "a b", 60),
+                                    ("und", 2, "b c", 50), ("und", 3, "a b c", 40)], "lang string, size int, phrase string, n long")
+    merged = collocations._merged(counts)
+    merged.explain()
+    # Two joins of the longest phrases, and one of the pairs with the phrases that hold them.
+    assert capsys.readouterr().out.count("SortMergeJoin") == 3
+    found = {r["phrase"]: (r["size"], r["n"], r["lefts"], r["rights"], r["extended"]) for r in merged.collect()}
+    assert found == {"a b": (2, 60, [90, 60], [80, 60], 40), "b c": (2, 50, [80, 50], [70, 50], 40),
+                     "a b c": (3, 40, [90, 60, 40], [70, 50, 40], 0)}
