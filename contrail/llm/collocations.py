@@ -37,6 +37,7 @@ LEAST_COUNT = 10
 TOP = 2000
 ABSORBED_PERCENT = 50
 TABLE_BITS = 27
+HASH_BITS = 40
 BLOCK_WORDS = 2**19
 BLOCK_BYTES = 2**20
 
@@ -76,9 +77,10 @@ def _texts(block: Words, at: np.ndarray, size: int) -> pa.Array:
 
 
 def _hashed_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """``(phrase, n)`` for hashed words and all but the longest phrases."""
+    """``(phrase, n)`` for hashed words and all but the longest phrases. A bit table
+    needs no more than the first ``HASH_BITS`` of each hash."""
     def summed(waiting: list[np.ndarray]) -> pa.RecordBatch:
-        hashes, n = np.unique(np.concatenate(waiting), return_counts=True)
+        hashes, n = np.unique(np.concatenate(waiting) >> np.uint64(64 - HASH_BITS), return_counts=True)
         return pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), pa.array(n)], ["phrase", "n"])
     waiting, size = [], 0
     for batch in batches:
@@ -95,7 +97,7 @@ def _hashed_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
 def _bit_table(counts: DataFrame, least: int) -> np.ndarray:
     """One bit for each range of hashes, set where some phrase is frequent."""
-    place = F.shiftrightunsigned("phrase", 64 - TABLE_BITS)
+    place = F.shiftrightunsigned("phrase", HASH_BITS - TABLE_BITS)
     cells = (counts.groupBy("phrase").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
              .select(F.shiftright(place, 6).cast("int").alias("cell"), (place % 64).cast("int").alias("bit"))
              .groupBy("cell").agg(F.expr("bit_or(shiftleft(1L, bit))").alias("bits")))
